@@ -14,7 +14,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BooleanType, DataType
 
 from tabletrends.functions.columns import col
 from tabletrends.functions.numbers import is_int32_text
@@ -98,7 +98,7 @@ def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
     return df.where(col(key).isNotNull())
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def is_adult(age: pd.Series) -> pd.Series:
     """Vectorized adult test, ``age > 18``; a missing age gives a missing flag."""
     flags = (age > 18).astype(object)

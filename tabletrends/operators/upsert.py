@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tabletrends.functions.columns import col
 from tabletrends.sources.folders import ensure_checkpoint_dir
@@ -26,14 +27,29 @@ def _bucketed(df: DataFrame, bucket_key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(col(bucket_key)), F.lit(buckets)).cast("int"))
 
 
-def write_keyed_table(df: DataFrame, path: str, bucket_key: str, buckets: int = 64) -> None:
-    """Create (or replace) the table at ``path`` from ``df``, partitioned by key bucket."""
-    _bucketed(df, bucket_key, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+def table_schema(rows: StructType) -> StructType:
+    """Schema of a keyed table holding rows of schema ``rows``: the rows plus the bucket."""
+    return StructType([*rows.fields, StructField(BUCKET, IntegerType(), True)])
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a keyed table, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def write_keyed_table(
+    df: DataFrame, path: str, bucket_key: str, buckets: int = 64, mode: str = "overwrite"
+) -> None:
+    """Write the table at ``path`` from ``df``, partitioned by key bucket.
+
+    ``mode='ignore'`` creates the table only when ``path`` does not exist yet,
+    which lets a restarted job keep the table it already has.
+    """
+    _bucketed(df, bucket_key, buckets).write.mode(mode).partitionBy(BUCKET).parquet(path)
+
+
+def read_keyed_table(spark: SparkSession, path: str, rows: StructType | None = None) -> DataFrame:
+    """The rows of a keyed table, without its bucket column.
+
+    Pass the row schema ``rows`` to read a table that may still be empty.
+    """
+    reader = spark.read if rows is None else spark.read.schema(table_schema(rows))
+    return reader.parquet(path).drop(BUCKET)
 
 
 def merge_into(
@@ -51,7 +67,7 @@ def merge_into(
     deleted.  ``updates`` must hold one row per key and the table's columns.
     """
     ensure_checkpoint_dir(spark)
-    target = spark.read.parquet(path)
+    target = spark.read.schema(table_schema(updates.schema)).parquet(path)
     columns = [c for c in target.columns if c != BUCKET]
     values = [c for c in columns if c not in keys]
     incoming = _bucketed(updates.select(*[col(c) for c in columns]), bucket_key, buckets)

@@ -28,7 +28,7 @@ from tabletrends.operators.sketches import approx_distinct, heavy_hitters, sampl
 from tabletrends.operators.text import distinct_lines, tokenize, word_counts
 from tabletrends.sources.folders import ensure_checkpoint_dir, run_folder
 from tabletrends.sources.tables import read_table
-from tabletrends.sources.text import write_lines
+from tabletrends.sources.text import read_lines, write_lines
 
 # Threshold of the frequent-words report: counts strictly above it are kept.
 FREQUENT_ABOVE = 5
@@ -129,6 +129,23 @@ def word_count_sample(
     return sampled_counts(lines, fraction, seed)
 
 
+def write_lines_twice(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Write ``lines.value`` as text to ``path`` twice and read the folder back.
+
+    The second write replaces the first, so the folder holds each row once.
+    """
+    write_lines(lines, path, "value")
+    write_lines(lines, path, "value")
+    return read_lines(spark, path, line_sep="\n")
+
+
+def text_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save every ``person_lines`` value as a text line, save again to the same folder, read back."""
+    lines = read_table(spark, data_dir, "person_lines").select("value")
+    target = output or run_folder(spark, "text_sink") + "/lines"
+    return write_lines_twice(spark, lines, target)
+
+
 # Input tables of the row-count report, in report order.
 PROJECT_TABLES = (
     "corpus_lines",
@@ -217,5 +234,9 @@ UNION ALL SELECT 'population_wide', count(*) FROM population_wide
 UNION ALL SELECT 'population_release', count(*) FROM population_release
 """
 
+TEXT_SINK_SQL = "SELECT value FROM person_lines"
+
+TEXT_SCAN_SQL = "SELECT value FROM corpus_lines"
+
 # The distinct tokens and their exact counts, for checking the sketches.
 EXACT_DISTINCT_WORDS_SQL = "WITH" + _TOKEN_STEPS + "SELECT count(*) AS distinct_words FROM counts"

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tabletrends.functions.columns import col
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Read a text file or folder of text files as ``value string``, one row per line.
 
-    Line breaks (``\\n``, ``\\r\\n``, ``\\r``) end lines and are not kept;
-    blank and space-only lines are kept as rows.
+    By default ``\\n``, ``\\r\\n`` and ``\\r`` all end lines; ``line_sep``
+    names the only separator instead (``"\\n"`` for files this library wrote).
+    Separators are not kept; blank and space-only lines are kept as rows.
     """
-    return spark.read.text(path)
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    return reader.text(path)
 
 
 def write_lines(df: DataFrame, path: str, line: str | Column = "value") -> None:
