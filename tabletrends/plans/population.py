@@ -209,10 +209,17 @@ def population_trends(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return pooled.unionByName(areas)
 
 
-def pooled_trend_iterative(spark: SparkSession, data_dir: str, max_iter: int = 10) -> DataFrame:
-    """The pooled line from MLlib's iterative solver: ``slope, intercept, iterations``."""
+def pooled_trend_iterative(
+    spark: SparkSession, data_dir: str, max_iter: int = 10, solver: str = "auto"
+) -> DataFrame:
+    """The pooled line from MLlib's linear regression capped at ``max_iter`` iterations.
+
+    ``slope, intercept, iterations``.  With the default solver MLlib solves a
+    one-feature least-squares problem directly and reports 0 iterations;
+    ``solver='l-bfgs'`` iterates (within 1e-4 of the exact line in a few passes).
+    """
     points = assemble(_points(spark, data_dir).select("Year", "Population"), ["Year"])
-    model = fit_pooled(points, "features", "Population", max_iter=max_iter, solver="l-bfgs")
+    model = fit_pooled(points, "features", "Population", max_iter=max_iter, solver=solver)
     return coefficients(spark, model)
 
 
