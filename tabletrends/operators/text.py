@@ -27,8 +27,15 @@ def tokenize(df: DataFrame, value: str = "value", keep: Sequence[str] = (), out:
 
 
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line id; rows sharing an id are copies of the same line."""
-    return df.dropDuplicates([key])
+    """One row per line id, for inputs where rows sharing an id are exact copies.
+
+    Under that promise one row per id is the same as one row per distinct
+    row, which Spark computes with a hash aggregate on the grouping keys
+    alone (no sort, copies collapsed on the map side).
+    """
+    if key not in df.columns:
+        raise ValueError(f"no column {key!r}")
+    return df.distinct()
 
 
 def word_counts(

@@ -57,7 +57,9 @@ def words_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, count, rank`` for every word, in rank order (count descending, then word)."""
     counts = word_counts(_lines(spark, data_dir))
     ranked = global_rank(counts, [F.col("count").desc(), F.col("word").asc()])
-    return ranked.select("word", "count", "rank").orderBy("rank")
+    # Partitions already hold consecutive rank ranges in partition order, so a
+    # sort within each partition returns every row in rank order without a shuffle.
+    return ranked.select("word", "count", "rank").sortWithinPartitions("rank")
 
 
 def word_count(

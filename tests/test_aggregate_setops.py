@@ -110,3 +110,18 @@ def test_compare_tables_uses_sets_after_counts(spark):
 def test_compare_tables_small_inputs(spark, n):
     a = spark.createDataFrame([(i,) for i in range(n)], "x int")
     assert _reason(spark, a, a) is None
+
+
+def test_rank_order_survives_many_partitions(spark):
+    rng = random.Random(3)
+    rows = [(f"w{i}", rng.randint(1, 25)) for i in range(5000)]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        df = spark.createDataFrame(rows, "word string, count bigint").repartition(11)
+        ranked = global_rank(df, [F.col("count").desc(), F.col("word").asc()]).sortWithinPartitions("rank")
+        assert ranked.rdd.getNumPartitions() > 1
+        assert [r["rank"] for r in ranked.collect()] == list(range(1, len(rows) + 1))
+    finally:
+        spark.conf.set(key, before)
