@@ -29,17 +29,24 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.union(b)
 
 
-def symmetric_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+def symmetric_difference(
+    a: DataFrame, b: DataFrame, side: str | None = None, labels: tuple[str, str] = ("left", "right")
+) -> DataFrame:
     """Distinct rows found in exactly one of ``a`` and ``b``.
 
     One shuffle: rows of both sides grouped by every column, keeping the
-    groups seen on one side only.
+    groups seen on one side only.  With ``side``, a column of that name tells
+    which input each row came from (``labels``).
     """
-    side = "__side"
-    tagged = a.withColumn(side, F.lit(1)).union(b.withColumn(side, F.lit(2)))
+    tag = "__side"
+    tagged = a.withColumn(tag, F.lit(1)).union(b.withColumn(tag, F.lit(2)))
     cols = [col(c) for c in a.columns]
-    grouped = tagged.groupBy(*cols).agg(F.min(side).alias("_lo"), F.max(side).alias("_hi"))
-    return grouped.where(F.col("_lo") == F.col("_hi")).select(*cols)
+    grouped = tagged.groupBy(*cols).agg(F.min(tag).alias("_lo"), F.max(tag).alias("_hi"))
+    one_sided = grouped.where(F.col("_lo") == F.col("_hi"))
+    if side is None:
+        return one_sided.select(*cols)
+    which = F.when(F.col("_lo") == 1, F.lit(labels[0])).otherwise(F.lit(labels[1]))
+    return one_sided.select(*cols, which.alias(side))
 
 
 def schema_mismatch(a: DataFrame, b: DataFrame, compare_nullable: bool = False) -> str | None:

@@ -32,13 +32,15 @@ from tabletrends.operators.regression import (
     forecast,
     pooled_line,
 )
-from tabletrends.operators.reshape import unpivot_years
+from tabletrends.operators.records import drop_null_keys
+from tabletrends.operators.reshape import select_matching, unpivot_years
 from tabletrends.operators.series import (
     YEAR_PATTERN,
     change,
     dedupe_series,
     percent_change,
     series_cells,
+    with_previous,
     year_over_year,
 )
 from tabletrends.operators.sketches import approx_quantiles
@@ -93,6 +95,28 @@ def previous_year_population(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lagged_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``previous_year_population``, from the long table with a ``lag`` window.
+
+    The window shuffles the long rows by code and sorts each series by year;
+    every series has all year columns, so the previous row is the previous
+    year.  This is the general form for long tables; the wide-form job needs
+    no window.
+    """
+    cells = _cells(spark, data_dir).select(KEY, "Year", F.col("cell").alias("Population"))
+    return with_previous(cells, KEY, "Year", "Population", "population_previous_year")
+
+
+def year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the year columns of the wide table (names matching ``y`` and four digits), every row."""
+    return select_matching(_wide(spark, data_dir), YEAR_PATTERN)
+
+
+def named_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the wide table whose area name is not null."""
+    return drop_null_keys(_wide(spark, data_dir), NAME)
+
+
 def population_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """``country_code, Year, population_change``: current minus previous cell, no zero fill."""
     return _cells(spark, data_dir).select(
@@ -292,6 +316,12 @@ FILL_NUMERIC_NULLS_SQL = (
 
 POPULATION_YEAR_OVER_YEAR_SQL = "WITH" + _SERIES_STEPS + "SELECT * FROM yoy"
 
+LAGGED_POPULATION_SQL = PREVIOUS_YEAR_POPULATION_SQL
+
+YEAR_COLUMNS_SQL = "SELECT COLUMNS('^y[0-9]{4}$') FROM population_wide"
+
+NAMED_AREAS_SQL = "SELECT * FROM population_wide WHERE country_name IS NOT NULL"
+
 FIRST_AREA_NAMES_SQL = """
 SELECT DISTINCT country_name FROM population_wide
 WHERE country_name IS NOT NULL ORDER BY country_name LIMIT 10

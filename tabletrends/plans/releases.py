@@ -22,7 +22,12 @@ from tabletrends.functions.columns import col
 from tabletrends.functions.numbers import parse_long_truncating
 from tabletrends.operators.reshape import matching_columns, year_of
 from tabletrends.operators.series import YEAR_PATTERN, dedupe_series, series_cells
-from tabletrends.operators.setops import compare_tables
+from tabletrends.operators.setops import (
+    compare_tables,
+    difference,
+    symmetric_difference,
+    union_all,
+)
 from tabletrends.operators.upsert import merge_into, read_keyed_table, write_keyed_table
 from tabletrends.sources.folders import run_folder
 from tabletrends.sources.tables import read_table
@@ -44,6 +49,29 @@ def compare_population_releases(spark: SparkSession, data_dir: str) -> DataFrame
     return compare_tables(old, new, compare_nullable=False)
 
 
+def release_rows_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows of the old release that the new release does not contain (nulls equal nulls)."""
+    old, new = _releases(spark, data_dir)
+    return difference(old, new.select(*[col(c) for c in old.columns]))
+
+
+def release_rows_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows found in only one release, with ``release`` = ``'old'`` or ``'new'``."""
+    old, new = _releases(spark, data_dir)
+    return symmetric_difference(
+        old, new.select(*[col(c) for c in old.columns]), side="release", labels=("old", "new")
+    )
+
+
+def release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of both releases, copies kept, with ``release`` = ``'old'`` or ``'new'``."""
+    old, new = _releases(spark, data_dir)
+    return union_all(
+        old.withColumn("release", F.lit("old")),
+        new.select(*[col(c) for c in old.columns]).withColumn("release", F.lit("new")),
+    )
+
+
 def _paired(old: DataFrame, new: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
     years = [c for c in matching_columns(old, YEAR_PATTERN) if c in set(new.columns)]
     left = dedupe_series(old, KEY).select(col(KEY), col(NAME), *[col(c) for c in years]).alias("o")
@@ -163,6 +191,20 @@ RELEASE_AREA_CHANGES_SQL = (
     "OR o.country_code IN (SELECT country_code FROM revised)"
 )
 
+RELEASE_ROWS_REMOVED_SQL = "SELECT * FROM population_wide EXCEPT SELECT * FROM population_release"
+
+RELEASE_ROWS_CHANGED_SQL = """
+(SELECT *, 'old' AS release FROM (SELECT * FROM population_wide EXCEPT SELECT * FROM population_release))
+UNION ALL
+(SELECT *, 'new' AS release FROM (SELECT * FROM population_release EXCEPT SELECT * FROM population_wide))
+"""
+
+RELEASE_ROWS_SQL = """
+SELECT *, 'old' AS release FROM population_wide
+UNION ALL
+SELECT *, 'new' AS release FROM population_release
+"""
+
 COMPARE_POPULATION_RELEASES_SQL = """
 WITH counts AS (
     SELECT (SELECT count(*) FROM population_wide) AS n_old,

@@ -45,6 +45,9 @@ CASES = [
     (population, "fill_numeric_nulls", "FILL_NUMERIC_NULLS_SQL"),
     (population, "population_year_over_year", "POPULATION_YEAR_OVER_YEAR_SQL"),
     (population, "first_area_names", "FIRST_AREA_NAMES_SQL"),
+    (population, "lagged_population", "LAGGED_POPULATION_SQL"),
+    (population, "year_columns", "YEAR_COLUMNS_SQL"),
+    (population, "named_areas", "NAMED_AREAS_SQL"),
     (population, "year_features", "YEAR_FEATURES_SQL"),
     (population, "pooled_population_trend", "POOLED_POPULATION_TREND_SQL"),
     (population, "pooled_trend_rmse", "POOLED_TREND_RMSE_SQL"),
@@ -54,6 +57,9 @@ CASES = [
     (releases, "release_cell_revisions", "RELEASE_CELL_REVISIONS_SQL"),
     (releases, "release_area_changes", "RELEASE_AREA_CHANGES_SQL"),
     (releases, "population_release_upsert", "POPULATION_RELEASE_UPSERT_SQL"),
+    (releases, "release_rows_removed", "RELEASE_ROWS_REMOVED_SQL"),
+    (releases, "release_rows_changed", "RELEASE_ROWS_CHANGED_SQL"),
+    (releases, "release_rows", "RELEASE_ROWS_SQL"),
 ]
 
 # Jobs that print numbers: compared number by number, since the last printed
