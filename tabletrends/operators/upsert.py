@@ -33,12 +33,12 @@ def table_schema(rows: StructType) -> StructType:
 
 
 def write_keyed_table(
-    df: DataFrame, path: str, bucket_key: str, buckets: int = 64, mode: str = "overwrite"
+    df: DataFrame, path: str, bucket_key: str, buckets: int = 64, mode: str = "errorifexists"
 ) -> None:
-    """Write the table at ``path`` from ``df``, partitioned by key bucket.
+    """Create the table at ``path`` from ``df``, partitioned by key bucket.
 
-    ``mode='ignore'`` creates the table only when ``path`` does not exist yet,
-    which lets a restarted job keep the table it already has.
+    An existing ``path`` is an error by default; ``mode='ignore'`` keeps an
+    existing table (a restarted job keeps the table it already has).
     """
     _bucketed(df, bucket_key, buckets).write.mode(mode).partitionBy(BUCKET).parquet(path)
 
