@@ -24,14 +24,15 @@ YEAR_PATTERN = "y[0-9]{4}"
 
 
 def dedupe_series(wide: DataFrame, key: str = "country_code") -> DataFrame:
-    """One row per series key.
+    """Exact duplicate rows counted once, so each ``key`` is one series.
 
-    Rows sharing a key are exact copies in the inputs this is used on, so
-    keeping any one of them equals removing exact duplicates, at the cost of
-    hashing one column instead of all of them.  The aggregate is partial:
-    copies of a hot key collapse on the map side before the shuffle.
+    A hash aggregate on all columns as grouping keys: no sort of the wide
+    text rows, and copies (of a hot key too) collapse on the map side before
+    the shuffle.  ``key`` names the series key the caller relies on.
     """
-    return wide.dropDuplicates([key])
+    if key not in wide.columns:
+        raise ValueError(f"no column {key!r}")
+    return wide.distinct()
 
 
 def series_cells(

@@ -4,12 +4,14 @@ Input: ``population_wide``, one text column per year (``y1960`` ...
 ``y2023``) and one row per area, keyed by ``country_code`` (rows sharing a
 code are copies, so each code is one series).
 
-Plan shape: the series are deduplicated by code (one shuffle, partially
-aggregated), the previous year's cell is read from the neighbouring column of
-the same wide row, and one generator turns each wide row into its year rows.
-Everything after the deduplication is narrow.  Per-area lines are one
-``groupBy`` of sums; the pooled line is one global aggregate; the top-n areas
-are picked by code before any unpivoting, and only their rows are expanded.
+Plan shape: exact duplicate rows are removed (one hash-aggregate shuffle,
+copies collapsed on the map side), the previous year's cell is read from the
+neighbouring column of the same wide row, and one generator turns each wide
+row into its year rows.  Everything after the deduplication is narrow.
+Per-area lines are one ``groupBy`` of sums (partial sums per partition, so
+only one small row per area and partition is shuffled); the pooled line is
+one global aggregate; the top-n areas are picked by code before any
+unpivoting, and only their rows are expanded.
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over the input
 tables registered as views under their names; the tests compare both.

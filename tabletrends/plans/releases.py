@@ -4,8 +4,8 @@
 one; both have one text column per year and ``country_code`` as the area key
 (rows sharing a code within one release are copies).
 
-Both sides are deduplicated by code (a partially aggregated shuffle) and
-joined on it; Spark keeps the hash partitioning of the deduplication, so the
+Both sides keep one row per code (a partially aggregated shuffle by code)
+and are joined on it; Spark keeps the hash partitioning of that step, so the
 join adds no second shuffle.  Cells are compared in wide form, column by
 column, and only differing cells are emitted.
 
@@ -72,10 +72,16 @@ def release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _one_per_code(release: DataFrame, years: list[str]) -> DataFrame:
+    # Rows sharing a code are copies; keeping one per code leaves both sides
+    # hash-partitioned by code, so the join on code needs no further shuffle.
+    return release.dropDuplicates([KEY]).select(col(KEY), col(NAME), *[col(c) for c in years])
+
+
 def _paired(old: DataFrame, new: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
     years = [c for c in matching_columns(old, YEAR_PATTERN) if c in set(new.columns)]
-    left = dedupe_series(old, KEY).select(col(KEY), col(NAME), *[col(c) for c in years]).alias("o")
-    right = dedupe_series(new, KEY).select(col(KEY), col(NAME), *[col(c) for c in years]).alias("n")
+    left = _one_per_code(old, years).alias("o")
+    right = _one_per_code(new, years).alias("n")
     joined = left.join(right, F.col(f"o.{KEY}") == F.col(f"n.{KEY}"), how)
     return joined, years
 
