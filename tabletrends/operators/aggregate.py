@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrends.functions.columns import col
-from tabletrends.sources.folders import ensure_checkpoint_dir
+from tabletrends.sources.folders import checkpointed
 
 
 def row_count(df: DataFrame, out: str = "n") -> DataFrame:
@@ -48,12 +48,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> Da
     numbering is fixed; a tiny table of partition sizes (one row per
     partition, broadcast) turns local numbers into global ones.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    numbered = (
+    numbered = checkpointed(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
-        .checkpoint()
     )
     sizes = numbered.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_size"), F.min("_local").alias("_first")

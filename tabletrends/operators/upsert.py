@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tabletrends.functions.columns import col
-from tabletrends.sources.folders import ensure_checkpoint_dir
+from tabletrends.sources.folders import checkpointed
 
 BUCKET = "bucket"
 
@@ -66,7 +66,6 @@ def merge_into(
     column, nulls included; keys only in the table keep their row; nothing is
     deleted.  ``updates`` must hold one row per key and the table's columns.
     """
-    ensure_checkpoint_dir(spark)
     target = spark.read.schema(table_schema(updates.schema)).parquet(path)
     columns = [c for c in target.columns if c != BUCKET]
     values = [c for c in columns if c not in keys]
@@ -78,11 +77,13 @@ def merge_into(
     on = [F.col(f"t.{k}") == F.col(f"u.{k}") for k in keys]
     joined = t.join(u, on, "full_outer")
     in_update = F.col(f"u.{keys[0]}").isNotNull()
-    merged = joined.select(
-        *[F.coalesce(F.col(f"u.{k}"), F.col(f"t.{k}")).alias(k) for k in keys],
-        *[F.when(in_update, F.col(f"u.{v}")).otherwise(F.col(f"t.{v}")).alias(v) for v in values],
-        F.coalesce(F.col(f"u.{BUCKET}"), F.col(f"t.{BUCKET}")).alias(BUCKET),
-    ).checkpoint()
+    merged = checkpointed(
+        joined.select(
+            *[F.coalesce(F.col(f"u.{k}"), F.col(f"t.{k}")).alias(k) for k in keys],
+            *[F.when(in_update, F.col(f"u.{v}")).otherwise(F.col(f"t.{v}")).alias(v) for v in values],
+            F.coalesce(F.col(f"u.{BUCKET}"), F.col(f"t.{BUCKET}")).alias(BUCKET),
+        )
+    )
     (
         merged.select(*[col(c) for c in columns], BUCKET)
         .write.mode("overwrite")

@@ -26,7 +26,7 @@ from tabletrends.functions.text import split_tokens, utf16_length
 from tabletrends.operators.aggregate import global_rank, sort_by_count
 from tabletrends.operators.sketches import approx_distinct, heavy_hitters, sampled_counts
 from tabletrends.operators.text import distinct_lines, tokenize, word_counts
-from tabletrends.sources.folders import ensure_checkpoint_dir, run_folder
+from tabletrends.sources.folders import checkpointed, run_folder
 from tabletrends.sources.tables import read_table
 from tabletrends.sources.text import read_lines, write_lines
 
@@ -71,8 +71,7 @@ def word_count(
     ``output`` (a new folder of this run when not given), replacing earlier
     output there, and returned sorted.
     """
-    ensure_checkpoint_dir(spark)
-    counts = word_counts(_lines(spark, data_dir), threshold=threshold).checkpoint()
+    counts = checkpointed(word_counts(_lines(spark, data_dir), threshold=threshold))
     ordered = sort_by_count(counts)
     target = output or run_folder(spark, "word_count") + "/counts"
     write_lines(ordered, target, format_count("word", "count", "file"))

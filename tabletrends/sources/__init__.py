@@ -1,7 +1,12 @@
 """Sources and sinks: Parquet tables, text lines, CSV, SQL views, typed records."""
 
 from tabletrends.sources.csv import read_csv, write_csv
-from tabletrends.sources.folders import ensure_checkpoint_dir, run_folder, shared_folder
+from tabletrends.sources.folders import (
+    checkpointed,
+    ensure_checkpoint_dir,
+    run_folder,
+    shared_folder,
+)
 from tabletrends.sources.tables import read_table, table_path
 from tabletrends.sources.text import read_lines, write_lines
 from tabletrends.sources.typed import PERSON_SCHEMA, typed_table
@@ -10,6 +15,7 @@ from tabletrends.sources.views import query_view
 __all__ = [
     "read_csv",
     "write_csv",
+    "checkpointed",
     "ensure_checkpoint_dir",
     "run_folder",
     "shared_folder",

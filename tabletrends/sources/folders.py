@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -50,3 +51,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder path for one run of ``job`` under the shared folder."""
     ensure_checkpoint_dir(spark)
     return f"{shared_folder(spark)}/runs/{job}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the shared checkpoint folder, its lineage cut.
+
+    Writing a checkpoint runs its own job over the input; the input is kept
+    in memory (spilling to disk) for that one job so it is computed once,
+    then released.  The result reads the checkpoint files, which survive the
+    loss of any executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
