@@ -212,9 +212,14 @@ def population_trend_report(spark: SparkSession, data_dir: str, n: int = 10) ->
 def population_trends(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The whole trends job: the pooled line with its RMSE, then lines of the first ``n`` areas.
 
-    ``scope`` is ``'pooled'`` or ``'area'``.
+    ``scope`` is ``'pooled'`` or ``'area'``.  Both parts aggregate the same
+    year-over-year rows, so the wide table is read and deduplicated once and
+    the exchange is shared; the area lines are fitted for every area (partial
+    sums, one small row per area and partition) and the ``n`` smallest codes
+    kept with a bounded top-n.
     """
-    pooled = pooled_line(_points(spark, data_dir)).select(
+    points = _points(spark, data_dir)
+    pooled = pooled_line(points).select(
         F.lit("pooled").alias("scope"),
         F.lit(None).cast("string").alias(KEY),
         F.lit(None).cast("string").alias(NAME),
@@ -223,14 +228,15 @@ def population_trends(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
         "rmse",
         F.lit(None).cast("string").alias("equation"),
     )
-    areas = population_trend_report(spark, data_dir, n).select(
+    lines = fit_by_key(points, [KEY, NAME]).orderBy(KEY).limit(n)
+    areas = lines.select(
         F.lit("area").alias("scope"),
         KEY,
         NAME,
         "slope",
         "intercept",
         F.lit(None).cast("double").alias("rmse"),
-        "equation",
+        trend_equation(KEY, "slope", "intercept").alias("equation"),
     )
     return pooled.unionByName(areas)
 
