@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -111,7 +112,12 @@ def fit_pooled(
         fitIntercept=True,
         solver=solver,
     )
-    return estimator.fit(df.where(col(label).isNotNull()))
+    points = df.where(col(label).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # MLlib passes over its input more than once; the points are kept for the fit only.
+        return estimator.fit(points)
+    finally:
+        points.unpersist()
 
 
 def coefficients(spark: SparkSession, model: LinearRegressionModel) -> DataFrame:
