@@ -1,6 +1,6 @@
 """Rendering rows as report text.
 
-The formats are the ones the original console and file outputs used:
+The formats of the reports and saved files:
 
 * person description: ``Nom: <NAME> a <AGE>ans`` (no space before ``ans``);
 * word counts: ``<word> : <count>`` in reports and ``(<word>,<count>)`` in

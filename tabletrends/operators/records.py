@@ -1,8 +1,7 @@
 """Person records: parsing text lines, record maps and the adult flag.
 
-The record-level functions of the original job (a parser, an age shift, an
-adult test) are column expressions here, so Spark runs them in generated
-code.  The one scalar Python function, ``isAdultUDF``, is vectorized through
+The record-level functions (a parser, an age shift, an adult test) are
+column expressions, so Spark runs them in generated code.  The one scalar Python function, ``isAdultUDF``, is vectorized through
 Arrow and registered by name so SQL text can call it.
 """
 

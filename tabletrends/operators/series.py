@@ -73,8 +73,8 @@ def percent_change(
 ) -> Column:
     """Change as a percentage of the **current** value (``base='current'``) or the previous one.
 
-    Dividing by the current value is the convention of the original job:
-    10 to 20 is 50%.  A zero divisor gives null.
+    Dividing by the current value is this report's convention: 10 to 20 is
+    50%.  A zero divisor gives null.
     """
     divisor = current if base == "current" else previous
     if base not in ("current", "previous"):
@@ -96,7 +96,7 @@ def year_over_year(
     ``Population`` is the cell parsed to bigint (decimals truncated);
     ``population_previous_year`` is the previous year's raw text.  With
     ``fill=0`` (the default) null and NaN in the numeric columns become 0
-    after the arithmetic, as the original job did; ``fill=None`` keeps them.
+    after the arithmetic; ``fill=None`` keeps them.
     """
     cells = series_cells(dedupe_series(wide, key), [key, *extra], pattern)
     out = cells.select(

@@ -1,8 +1,8 @@
 """Set operations and order-insensitive table comparison.
 
-``compare_tables`` answers "are these two tables equal?" the way the original
-comparison helper did: schemas field by field, then row counts, then the
-sets of distinct rows.  The schema checks read no data.  The count and value
+``compare_tables`` answers "are these two tables equal?" in a fixed order of
+checks: schemas field by field, then row counts, then the sets of distinct
+rows.  The schema checks read no data.  The count and value
 checks share one pass: both tables are tagged with their side, unioned and
 grouped by every column, which costs one shuffle (partially aggregated, so
 repeated rows collapse early) instead of two anti-joins per side.

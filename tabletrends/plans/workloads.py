@@ -1,4 +1,4 @@
-"""Run every workload in order in one session, as the original command-line job did.
+"""Run every workload in order in one session, as one batch job.
 
 The workloads are: text records (person lines with lengths, parsed persons
 and descriptions), word count, the commune SQL query, typed person records,
