@@ -96,8 +96,11 @@ def start_word_count_stream(
     """Start counting words over distinct lines; ``table`` holds every word's running count.
 
     ``duplicate_delay`` is how far apart in landing time two copies of a line
-    may arrive and still be recognised as one.  With ``available_now`` the
-    query processes what has landed and stops; otherwise it keeps running.
+    may arrive and still be recognised as one.  Files are expected in landing
+    order (``received_at``): a line landing more than ``duplicate_delay``
+    behind the latest landing time already processed is taken for a late copy
+    and dropped.  With ``available_now`` the query processes what has landed
+    and stops; otherwise it keeps running.
     """
     write_keyed_table(spark.createDataFrame([], COUNT_SCHEMA), table, "word", buckets, mode="ignore")
     lines = read_landed_lines(spark, landing, max_files_per_trigger)
