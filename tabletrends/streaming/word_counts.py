@@ -66,6 +66,16 @@ def read_landed_lines(
     return reader.parquet(landing)
 
 
+def _merge_batch(batch: DataFrame, table: str, keys: list[str], buckets: int) -> None:
+    # The merge reads the micro-batch twice (its buckets and its rows); keep it
+    # for the merge so the stateful step runs once.
+    batch.persist()
+    try:
+        merge_into(batch.sparkSession, table, batch, keys, "word", buckets)
+    finally:
+        batch.unpersist()
+
+
 def _start(
     frame: DataFrame, upsert, checkpoint: str, available_now: bool, processing_time: str | None
 ) -> StreamingQuery:
@@ -110,7 +120,7 @@ def start_word_count_stream(
     counts = tokenize(distinct.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table, batch, ["word"], "word", buckets)
+        _merge_batch(batch, table, ["word"], buckets)
 
     return _start(counts, upsert, checkpoint, available_now, processing_time)
 
@@ -154,7 +164,7 @@ def start_windowed_word_count_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, table, batch, ["window_start", "word"], "word", buckets)
+        _merge_batch(batch, table, ["window_start", "word"], buckets)
 
     return _start(rows, upsert, checkpoint, available_now, processing_time)
 
