@@ -70,9 +70,12 @@ def merge_into(
     columns = [c for c in target.columns if c != BUCKET]
     values = [c for c in columns if c not in keys]
     incoming = _bucketed(updates.select(*[col(c) for c in columns]), bucket_key, buckets)
-    touched = incoming.select(BUCKET).distinct()
-    # Only buckets that receive updates are read and rewritten.
-    current = target.join(touched, BUCKET, "left_semi")
+    # At most ``buckets`` small numbers: only those partitions are read (the
+    # filter on the partition column prunes the scan) and rewritten.
+    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+    if not touched:
+        return
+    current = target.where(F.col(BUCKET).isin(touched))
     t, u = current.alias("t"), incoming.alias("u")
     on = [F.col(f"t.{k}") == F.col(f"u.{k}") for k in keys]
     joined = t.join(u, on, "full_outer")
