@@ -1,9 +1,11 @@
 """Keyed upsert into a Parquet table.
 
 The table is stored partitioned by a hash bucket of its leading key, so a
-merge rewrites only the buckets that receive new rows.  A merge is a full
-outer join of the touched buckets with the updates on the key (one shuffle of
-each side by the key), materialized with ``checkpoint()`` so the rewrite no
+merge rewrites only the buckets that receive new rows.  The touched buckets
+(at most ``buckets`` numbers) become a filter on the partition column, so
+untouched buckets are never read.  The merge is a full outer join of the
+touched buckets with the updates on the full key (unique on both sides, one
+shuffle of each side), materialized with ``checkpoint()`` so the rewrite no
 longer reads the files it replaces, then written back with dynamic partition
 overwrite.  Rerunning the same merge writes the same rows: merges are
 idempotent.
