@@ -11,7 +11,7 @@ row into its year rows.  Everything after the deduplication is narrow.
 Per-area lines are one ``groupBy`` of sums (partial sums per partition, so
 only one small row per area and partition is shuffled); the pooled line is
 one global aggregate; the top-n areas are picked by code before any
-unpivoting, and only their rows are expanded.
+unpivoting, pushed into the scan as a filter, and only their rows are expanded.
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over the input
 tables registered as views under their names; the tests compare both.
@@ -196,9 +196,10 @@ def trend_equations(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_trend_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Lines of the ``n`` smallest country codes: ``country_code, country_name, slope, intercept, equation``."""
     wide = _wide(spark, data_dir)
-    # At most n codes: a proven bound for the broadcast.
-    chosen = first_keys(wide, KEY, n)
-    subset = wide.join(F.broadcast(chosen), KEY, "left_semi")
+    # At most n codes reach the driver; as an IN filter they reach the Parquet
+    # scan, which skips row groups whose code range holds none of them.
+    codes = [r[0] for r in first_keys(wide, KEY, n).collect()]
+    subset = wide.where(F.col(KEY).isin(codes))
     lines = fit_by_key(year_over_year(subset, KEY, (NAME,)), [KEY, NAME])
     return lines.select(
         KEY,

@@ -81,8 +81,8 @@ def test_ranked_words_are_not_sorted_twice(spark, sf001):
     assert "rangepartitioning(rank" not in plan
 
 
-def test_trend_report_broadcasts_only_the_chosen_codes(spark, sf001):
+def test_trend_report_pushes_the_chosen_codes_into_the_scan(spark, sf001):
     plan = plan_text(population.population_trend_report(spark, sf001))
-    assert "BroadcastExchange" in plan and "TakeOrderedAndProject" in plan
-    assert "left_semi" in plan.lower() or "LeftSemi" in plan
+    assert re.search(r"PushedFilters: \[In\(country_code, \[[^]]+\]\)\]", plan)
+    assert "Join" not in plan
 
