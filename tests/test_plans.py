@@ -37,6 +37,7 @@ CASES = [
     (communes, "commune_view_query", "COMMUNE_VIEW_QUERY_SQL"),
     (communes, "preview_communes", "PREVIEW_COMMUNES_SQL"),
     (communes, "commune_population_by_region", "COMMUNE_POPULATION_BY_REGION_SQL"),
+    (communes, "commune_code_anomalies", "COMMUNE_CODE_ANOMALIES_SQL"),
     (population, "unpivot_population", "UNPIVOT_POPULATION_SQL"),
     (population, "cast_population_values", "CAST_POPULATION_VALUES_SQL"),
     (population, "previous_year_population", "PREVIOUS_YEAR_POPULATION_SQL"),

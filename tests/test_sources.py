@@ -93,3 +93,31 @@ def test_upsert_merges_and_is_idempotent(spark):
         got = {tuple(r) for r in read_keyed_table(spark, path).select("code", "year", "name", "value").collect()}
         assert got == expected
     assert read_keyed_table(spark, path).where(F.col("code") == "b").count() == 1
+
+
+def test_commune_code_anomalies_on_made_up_rows(spark, tmp_path):
+    from tabletrends.plans.communes import commune_code_anomalies
+
+    # Made-up commune rows: one of each code problem, plus a copy and a clean row.
+    rows = [
+        ("01", "00001", "001", "A", "1", "0", "1"),
+        ("01", "00001", "001", "A", "1", "0", "1"),
+        ("01", "00001", "002", "B", "1", "0", "1"),
+        ("01", "00001", "002", "B2", "1", "0", "1"),
+        ("01", "00001", "3", "C", "1", "0", "1"),
+        ("01", "00001", " 004", "D", "1", "0", "1"),
+        ("01", "00001", None, "E", "1", "0", "1"),
+        ("01", "00001", "0x5", "F", "1", "0", "1"),
+        ("01", "00002", "002", "G", "1", "0", "1"),
+    ]
+    cols = "CODREG string, CODDEP string, CODCOM string, LIBCOM string, PMUN string, PCAP string, PTOT string"
+    spark.createDataFrame(rows, cols).write.parquet(str(tmp_path / "communes.parquet"))
+    got = {(r.LIBCOM, r.issue, r.copies) for r in commune_code_anomalies(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("B", "repeated_code", 1),
+        ("B2", "repeated_code", 1),
+        ("C", "unpadded", 1),
+        ("D", "space_padded", 1),
+        ("E", "null_code", 1),
+        ("F", "malformed", 1),
+    }
