@@ -9,7 +9,12 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tabletrends.operators.upsert import merge_into, read_keyed_table, write_keyed_table
-from tabletrends.plans.communes import COMMUNE_COLUMNS, commune_csv_query, read_communes_csv
+from tabletrends.plans.communes import (
+    COMMUNE_COLUMNS,
+    commune_code_anomalies,
+    commune_csv_query,
+    read_communes_csv,
+)
 from tabletrends.plans.text import write_lines_twice
 from tabletrends.sources import query_view, read_lines, read_table, write_csv, write_lines
 
@@ -96,8 +101,6 @@ def test_upsert_merges_and_is_idempotent(spark):
 
 
 def test_commune_code_anomalies_on_made_up_rows(spark, tmp_path):
-    from tabletrends.plans.communes import commune_code_anomalies
-
     # Made-up commune rows: one of each code problem, plus a copy and a clean row.
     rows = [
         ("01", "00001", "001", "A", "1", "0", "1"),
