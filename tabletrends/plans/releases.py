@@ -140,6 +140,33 @@ def release_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("change").isNotNull())
 
 
+def release_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``change, areas, cells``: per kind of change, its areas and their differing year cells.
+
+    Kinds as in ``release_area_changes``; ``cells`` counts year cells that
+    differ between the releases (text exact, null equal only to null) over
+    the areas of that kind, 0 for areas present in one release only.  One
+    join of the two releases, then one small aggregate.
+    """
+    joined, years = _paired(*_releases(spark, data_dir), "full_outer")
+    in_old, in_new = F.col(f"o.{KEY}").isNotNull(), F.col(f"n.{KEY}").isNotNull()
+    differing = sum((_differs(c).cast("int") for c in years), F.lit(0))
+    change = (
+        F.when(~in_old, F.lit("added"))
+        .when(~in_new, F.lit("removed"))
+        .when(_differs(NAME), F.lit("renamed"))
+        .when(differing > 0, F.lit("revised"))
+    )
+    per_area = joined.select(
+        change.alias("change"), F.when(in_old & in_new, differing).otherwise(0).alias("cells")
+    )
+    return (
+        per_area.where(F.col("change").isNotNull())
+        .groupBy("change")
+        .agg(F.count(F.lit(1)).alias("areas"), F.sum("cells").cast("bigint").alias("cells"))
+    )
+
+
 def _typed_long(wide: DataFrame) -> DataFrame:
     cells = series_cells(dedupe_series(wide, KEY), [KEY, NAME], YEAR_PATTERN)
     return cells.select(KEY, NAME, "Year", parse_long_truncating("cell").alias("Population"))
@@ -211,6 +238,22 @@ UNION ALL
 SELECT *, 'new' AS release FROM population_release
 """
 
+RELEASE_CHANGE_SUMMARY_SQL = (
+    "WITH" + _RELEASE_STEPS + ", cell_diffs AS (SELECT o.country_code, count(*) AS cells "
+    "FROM old_cells o JOIN new_cells n ON o.country_code = n.country_code AND o.Year = n.Year "
+    "WHERE o.cell IS DISTINCT FROM n.cell GROUP BY o.country_code), "
+    "areas AS (SELECT CASE WHEN o.country_code IS NULL THEN 'added' "
+    "WHEN n.country_code IS NULL THEN 'removed' "
+    "WHEN o.country_name IS DISTINCT FROM n.country_name THEN 'renamed' "
+    "WHEN coalesce(d.cells, 0) > 0 THEN 'revised' END AS change, "
+    "CASE WHEN o.country_code IS NOT NULL AND n.country_code IS NOT NULL "
+    "THEN coalesce(d.cells, 0) ELSE 0 END AS cells "
+    "FROM old o FULL OUTER JOIN new n ON o.country_code = n.country_code "
+    "LEFT JOIN cell_diffs d ON d.country_code = o.country_code) "
+    "SELECT change, count(*) AS areas, CAST(sum(cells) AS BIGINT) AS cells FROM areas "
+    "WHERE change IS NOT NULL GROUP BY change"
+)
+
 COMPARE_POPULATION_RELEASES_SQL = """
 WITH counts AS (
     SELECT (SELECT count(*) FROM population_wide) AS n_old,

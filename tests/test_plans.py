@@ -61,6 +61,7 @@ CASES = [
     (releases, "release_rows_removed", "RELEASE_ROWS_REMOVED_SQL"),
     (releases, "release_rows_changed", "RELEASE_ROWS_CHANGED_SQL"),
     (releases, "release_rows", "RELEASE_ROWS_SQL"),
+    (releases, "release_change_summary", "RELEASE_CHANGE_SUMMARY_SQL"),
 ]
 
 # Jobs that print numbers: compared number by number, since the last printed
@@ -115,3 +116,18 @@ def test_printed_jobs_match_duckdb(spark, sf001, module, job, statement):
                 assert a == pytest.approx(b, rel=1e-9, abs=1.5e-4)
             else:
                 assert a == b
+
+
+def test_release_summary_agrees_with_area_and_cell_jobs(spark, odd):
+    summary = {r.change: (r.areas, r.cells) for r in releases.release_change_summary(spark, odd).collect()}
+    areas = releases.release_area_changes(spark, odd)
+    cells = releases.release_cell_revisions(spark, odd).groupBy("country_code").count()
+    joined = areas.join(cells, "country_code", "left").fillna(0, ["count"])
+    expected = {
+        r.change: (r.areas, r.cells)
+        for r in joined.groupBy("change").agg({"*": "count", "count": "sum"})
+        .withColumnRenamed("count(1)", "areas")
+        .withColumnRenamed("sum(count)", "cells")
+        .collect()
+    }
+    assert summary == expected
