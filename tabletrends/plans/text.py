@@ -67,12 +67,12 @@ def word_count(
 ) -> DataFrame:
     """The word-count job: frequent words, most frequent first, saved as ``(word,count)`` lines.
 
-    The counts are materialized once (``checkpoint``), then saved as text to
-    ``output`` (a new folder of this run when not given), replacing earlier
-    output there, and returned sorted.
+    The counts are sorted once and materialized (``checkpoint``): the
+    partitions then hold consecutive ranges of the order, so the saved part
+    files (``output``, a new folder of this run when not given, replacing
+    earlier output there) and the returned rows follow it without sorting again.
     """
-    counts = checkpointed(word_counts(_lines(spark, data_dir), threshold=threshold))
-    ordered = sort_by_count(counts)
+    ordered = checkpointed(sort_by_count(word_counts(_lines(spark, data_dir), threshold=threshold)))
     target = output or run_folder(spark, "word_count") + "/counts"
     write_lines(ordered, target, format_count("word", "count", "file"))
     return ordered

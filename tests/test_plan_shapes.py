@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import re
 
 import pytest
@@ -86,3 +87,26 @@ def test_trend_report_pushes_the_chosen_codes_into_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[In\(country_code, \[[^]]+\]\)\]", plan)
     assert "Join" not in plan
 
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_word_count_rows_and_saved_file_follow_the_order(spark, sf001, tmp_path, coalesce):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, coalesce)
+    try:
+        out = str(tmp_path / "counts")
+        result = text.word_count(spark, sf001, output=out)
+        rows = [(r.word, r["count"]) for r in result.collect()]
+        parts = result.rdd.getNumPartitions()
+    finally:
+        spark.conf.set(key, before)
+    if coalesce == "false":
+        assert parts > 1
+    assert rows == sorted(rows, key=lambda r: (-r[1], r[0].encode()))
+    lines = []
+    for part in sorted(glob.glob(out + "/part-*")):
+        with open(part, encoding="utf-8", newline="\n") as handle:
+            lines += handle.read().split("\n")[:-1]
+    assert lines == [f"({w},{c})" for w, c in rows]
+    assert "rangepartitioning" not in plan_text(text.word_count(spark, sf001))
