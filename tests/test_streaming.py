@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from tabletrends.streaming import (
     windowed_word_count_table,
     word_count_table,
 )
+from tabletrends.streaming.word_counts import LINE_SCHEMA
 
 
 def _land_by_week(spark, lines, landing, weeks):
@@ -96,3 +98,35 @@ def test_person_parse_stream_survives_restart(spark, odd):
     assert quarantine == Counter(map(tuple, person_plans.person_lines_quarantine(spark, odd).collect()))
     assert max(records.values()) == 1 and max(quarantine.values()) == 1
     assert os.path.isdir(base + "/checkpoint")
+
+
+def test_windowed_word_count_drops_lines_that_land_too_late(spark):
+    base = tempfile.mkdtemp(prefix="stream-late-")
+
+    def land(name, rows):
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{base}/landing/{name}")
+
+    t = datetime
+    # Made-up landed lines: (line_id, file, line_no, value, written_at, received_at).
+    land("a", [
+        (1, "f1", 1, "alpha beta", t(2026, 3, 1, 10, 5), t(2026, 3, 1, 10, 10)),
+        (2, "f1", 2, "alpha", t(2026, 3, 1, 12, 30), t(2026, 3, 1, 12, 40)),
+    ])
+    args = (spark, base + "/landing", base + "/counts", base + "/checkpoint")
+    start_windowed_word_count_stream(*args, lateness="6 hours", max_files_per_trigger=1).awaitTermination()
+    land("b", [
+        (3, "f2", 1, "gamma", t(2026, 3, 1, 3, 0), t(2026, 3, 1, 13, 0)),
+        (4, "f2", 2, "alpha delta", t(2026, 3, 1, 11, 15), t(2026, 3, 1, 13, 0)),
+    ])
+    start_windowed_word_count_stream(*args, lateness="6 hours", max_files_per_trigger=1).awaitTermination()
+    got = {
+        (r.window_start.hour, r.word): r["count"]
+        for r in windowed_word_count_table(spark, base + "/counts").collect()
+    }
+    assert got == {
+        (10, "alpha"): 1,
+        (10, "beta"): 1,
+        (12, "alpha"): 1,
+        (11, "alpha"): 1,
+        (11, "delta"): 1,
+    }
