@@ -1,10 +1,12 @@
 """Near-duplicate texts: MinHash signatures joined by Hamming distance.
 
-Each text is the set of its word shingles.  A signature keeps a few bits of 40
-minimum hashes, in 8 chunks of 5 values.  If two signatures differ in fewer than
-16 values, some chunk differs in at most one (pigeonhole), so looking up every
-chunk with each one of its values left out finds all such pairs: 40 keys per text.
-Found pairs are confirmed on the full sets.
+Each text is the set of its word shingles.  A signature keeps a few bits of 80
+minimum hashes, in chunks of 5 values.  If two signatures differ in fewer than 16
+values of the first 8 chunks, some chunk differs in at most one (pigeonhole), so
+looking up each of these chunks with each one of its values left out finds all
+such pairs: 40 keys per text.  The Hamming distance of the whole signatures and
+the sizes of the sets then rule out most chance finds, such as texts that share a
+passage, and the rest is confirmed on the full sets.
 
 Large groups of alike texts never become all their pairs.  Equal sets are one
 text.  Then every text is compared with the smallest id under each of its keys
@@ -26,10 +28,12 @@ from tabletrends.llm.graph import components
 from tabletrends.llm.stored import stored, with_ids
 from tabletrends.llm.words import SPACES, Tokenizer, mixed, windows
 
-CHUNKS, VALUES, BITS = 8, 5, 12
-#: Signature distance up to which pairs are confirmed.  Texts of similarity 0.8 differ
-#: in 8 of 40 values on average, and in more than this in one of 100,000 cases.
-MAX_DISTANCE = 20
+#: A signature has CHUNKS integers of VALUES minimum hashes cut to BITS bits.
+CHUNKS, VALUES, BITS = 16, 5, 12
+LOOKUP_CHUNKS = 8
+#: Differing bits up to which a pair is confirmed.  A pair of similarity 0.8 has 96 on
+#: average with a standard deviation of 23, a pair of similarity 0.5 has 240.
+MAX_DISTANCE = 186
 
 _seeds = np.random.default_rng(11).integers(1, 1 << 63, (2, CHUNKS * VALUES), dtype=np.uint64)
 _shifts = np.arange(VALUES, dtype=np.uint64) * np.uint64(BITS)
@@ -43,8 +47,12 @@ def shingles(text: bytes | None, size: int, tokenizer: Tokenizer) -> np.ndarray:
 
 def signature(members: np.ndarray) -> list[int]:
     """``CHUNKS`` integers, each packing ``VALUES`` minimum hashes cut to ``BITS`` bits."""
-    least = [int(((members ^ a) * (b | np.uint64(1))).min()) for a, b in _seeds.T]
-    values = mixed(np.array(least, np.uint64)) >> np.uint64(64 - BITS)
+    flips, factors = _seeds[0][:, None], _seeds[1][:, None] | np.uint64(1)
+    least = np.min(
+        [((members[at : at + 4096] ^ flips) * factors).min(axis=1) for at in range(0, len(members), 4096)],
+        axis=0,
+    )
+    values = mixed(least) >> np.uint64(64 - BITS)
     return (values.reshape(CHUNKS, VALUES) << _shifts).sum(axis=1).astype(np.int64).tolist()
 
 
@@ -81,18 +89,19 @@ def lookup_keys(signature: Column) -> Column:
     """One key for each chunk and each value left out of it."""
     return F.array(*[
         F.xxhash64(F.lit(c * VALUES + k), signature[c].bitwiseAND(F.lit(~lane)))
-        for c in range(CHUNKS)
+        for c in range(LOOKUP_CHUNKS)
         for k, lane in enumerate(_lanes)
     ])
 
 
-def distance(a: Column, b: Column) -> Column:
-    """Number of values in which two signatures differ."""
-    return reduce(add, [
-        (a[c].bitwiseXOR(b[c]).bitwiseAND(F.lit(lane)) != 0).cast("int")
+def promising(x: str, y: str, percent: int) -> Column:
+    """Whether the rows aliased x and y (n_shingles, signature) may be alike enough."""
+    sizes = [F.col(f"{side}.n_shingles") for side in (x, y)]
+    differing = reduce(add, [
+        F.bit_count(F.col(f"{x}.signature")[c].bitwiseXOR(F.col(f"{y}.signature")[c]))
         for c in range(CHUNKS)
-        for lane in _lanes
     ])
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= MAX_DISTANCE)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -151,11 +160,10 @@ def near_duplicates(
         .select("a", F.col("first").alias("b"))
         .distinct()
     )
-    signatures = distinct.select("first", "signature")
     stars = (
-        stars.join(signatures.toDF("b", "of_b"), "b")
-        .join(signatures.toDF("a", "of_a"), "a")
-        .where(distance(F.col("of_a"), F.col("of_b")) <= MAX_DISTANCE)
+        stars.join(distinct.alias("y"), F.col("b") == F.col("y.first"))
+        .join(distinct.alias("x"), F.col("a") == F.col("x.first"))
+        .where(promising("x", "y", percent))
         .select("a", "b")
     )
     links = stored(confirmed(stars, texts, size, percent), "star-links")
@@ -163,7 +171,7 @@ def near_duplicates(
     # All pairs that share a key and are not connected yet.
     known = components(links, "a", "b")
     placed = distinct.join(known.toDF("first", "component"), "first", "left").select(
-        "first", "signature", F.coalesce("component", "first").alias("component")
+        "first", "n_shingles", "signature", F.coalesce("component", "first").alias("component")
     )
     placed = stored(placed, "placed")
     keys = placed.select(F.explode(lookup_keys(F.col("signature"))).alias("key"), "first", "component")
@@ -173,14 +181,14 @@ def near_duplicates(
         .where("low < high")
         .select("key")
     )
-    open_keys = keys.join(split, "key", "left_semi").join(placed.select("first", "signature"), "first")
+    open_keys = keys.join(split, "key", "left_semi").join(placed.drop("component"), "first")
     x, y = open_keys.alias("x"), open_keys.alias("y")
     rest = (
         x.join(
             y,
             (F.col("x.key") == F.col("y.key"))
             & (F.col("x.component") < F.col("y.component"))
-            & (distance(F.col("x.signature"), F.col("y.signature")) <= MAX_DISTANCE),
+            & promising("x", "y", percent),
         )
         .select(F.col("x.first").alias("a"), F.col("y.first").alias("b"))
         .distinct()
