@@ -1,12 +1,15 @@
 """Near-duplicate texts: MinHash signatures joined by Hamming distance.
 
-Each text is the set of its word shingles.  A signature keeps a few bits of 80
-minimum hashes, in chunks of 5 values.  If two signatures differ in fewer than 16
-values of the first 8 chunks, some chunk differs in at most one (pigeonhole), so
-looking up each of these chunks with each one of its values left out finds all
-such pairs: 40 keys per text.  The Hamming distance of the whole signatures and
-the sizes of the sets then rule out most chance finds, such as texts that share a
-passage, and the rest is confirmed on the full sets.
+Each text is the set of its word shingles.  A signature keeps a few bits of 40
+minimum hashes, in 8 chunks of 5 values.  If two signatures differ in fewer than
+16 values, some chunk differs in at most one (pigeonhole), so looking up every
+chunk with each one of its values left out finds all such pairs: 40 keys per text.
+
+Most chance finds share a passage or are copies with too many edits.  They are
+ruled out by the Hamming distance of the signatures and by parity bits: a set
+flips one of 1024 bits for each member, so the bits in which two sets differ never
+outnumber the members that only one of them has.  The rest is confirmed on the
+full sets.
 
 Large groups of alike texts never become all their pairs.  Equal sets are one
 text.  Then every text is compared with the smallest id under each of its keys
@@ -29,11 +32,11 @@ from tabletrends.llm.stored import stored, with_ids
 from tabletrends.llm.words import SPACES, Tokenizer, mixed, windows
 
 #: A signature has CHUNKS integers of VALUES minimum hashes cut to BITS bits.
-CHUNKS, VALUES, BITS = 16, 5, 12
-LOOKUP_CHUNKS = 8
-#: Differing bits up to which a pair is confirmed.  A pair of similarity 0.8 has 96 on
-#: average with a standard deviation of 23, a pair of similarity 0.5 has 240.
-MAX_DISTANCE = 186
+CHUNKS, VALUES, BITS = 8, 5, 12
+#: Differing signature bits up to which a pair is confirmed.  A pair of similarity 0.8
+#: has 48 on average with a standard deviation of 16, unrelated texts have 240.
+MAX_DISTANCE = 115
+PARITY_BITS = 1024
 
 _seeds = np.random.default_rng(11).integers(1, 1 << 63, (2, CHUNKS * VALUES), dtype=np.uint64)
 _shifts = np.arange(VALUES, dtype=np.uint64) * np.uint64(BITS)
@@ -56,20 +59,27 @@ def signature(members: np.ndarray) -> list[int]:
     return (values.reshape(CHUNKS, VALUES) << _shifts).sum(axis=1).astype(np.int64).tolist()
 
 
+def parity(members: np.ndarray) -> list[int]:
+    """``PARITY_BITS`` bits as integers: whether an odd number of members fall on each."""
+    odd = np.bincount((members % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def sketch(text: Column, size: int) -> Column:
-    """Struct of the set's size, two hashes that identify it, and its signature."""
+    """Struct of the set's size, two hashes that identify it, signature and parity bits."""
 
-    @F.pandas_udf("n_shingles long, set_a long, set_b long, signature array<long>")
+    @F.pandas_udf("n_shingles long, set_a long, set_b long, signature array<long>, parity array<long>")
     def sketched(texts: pd.Series) -> pd.DataFrame:
         tokenizer, rows = Tokenizer(SPACES, lower=True), []
         for text in texts:
             members = shingles(text, size, tokenizer)
             if len(members):
                 marks = [int(x.sum().astype(np.int64)) for x in (members, mixed(members))]
-                rows.append((len(members), *marks, signature(members)))
+                rows.append((len(members), *marks, signature(members), parity(members)))
             else:
-                rows.append((0, 0, 0, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "signature"])
+                rows.append((0, 0, 0, None, None))
+        names = ["n_shingles", "set_a", "set_b", "signature", "parity"]
+        return pd.DataFrame(rows, columns=names)
 
     return sketched(text.cast("binary"))
 
@@ -89,19 +99,22 @@ def lookup_keys(signature: Column) -> Column:
     """One key for each chunk and each value left out of it."""
     return F.array(*[
         F.xxhash64(F.lit(c * VALUES + k), signature[c].bitwiseAND(F.lit(~lane)))
-        for c in range(LOOKUP_CHUNKS)
+        for c in range(CHUNKS)
         for k, lane in enumerate(_lanes)
     ])
 
 
+def differing_bits(x: Column, y: Column, length: int) -> Column:
+    """Hamming distance of two arrays of ``length`` integers."""
+    return reduce(add, [F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(length)])
+
+
 def promising(x: str, y: str, percent: int) -> Column:
-    """Whether the rows aliased x and y (n_shingles, signature) may be alike enough."""
-    sizes = [F.col(f"{side}.n_shingles") for side in (x, y)]
-    differing = reduce(add, [
-        F.bit_count(F.col(f"{x}.signature")[c].bitwiseXOR(F.col(f"{y}.signature")[c]))
-        for c in range(CHUNKS)
-    ])
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= MAX_DISTANCE)
+    """Whether the rows aliased x and y may share ``percent`` of their union."""
+    both = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
+    only_one = differing_bits(F.col(f"{x}.parity"), F.col(f"{y}.parity"), PARITY_BITS // 64)
+    far = differing_bits(F.col(f"{x}.signature"), F.col(f"{y}.signature"), CHUNKS)
+    return ((100 + percent) * only_one <= (100 - percent) * both) & (far <= MAX_DISTANCE)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -147,7 +160,7 @@ def near_duplicates(
     distinct = stored(
         sketches.where("n_shingles > 0 and id is not null")
         .groupBy(*same)
-        .agg(F.min("id").alias("first"), F.any_value("signature").alias("signature")),
+        .agg(F.min("id").alias("first"), *(F.any_value(c).alias(c) for c in ("signature", "parity"))),
         "distinct-sets",
     )
     keys = distinct.select(F.explode(lookup_keys(F.col("signature"))).alias("key"), "first")
@@ -171,7 +184,7 @@ def near_duplicates(
     # All pairs that share a key and are not connected yet.
     known = components(links, "a", "b")
     placed = distinct.join(known.toDF("first", "component"), "first", "left").select(
-        "first", "n_shingles", "signature", F.coalesce("component", "first").alias("component")
+        "first", "n_shingles", "signature", "parity", F.coalesce("component", "first").alias("component")
     )
     placed = stored(placed, "placed")
     keys = placed.select(F.explode(lookup_keys(F.col("signature"))).alias("key"), "first", "component")
