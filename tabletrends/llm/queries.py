@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletrends.llm.decontaminate import benchmark_hits
+from tabletrends.llm.licenses import license_phrases
+from tabletrends.llm.mixing import mixed_sources
+from tabletrends.llm.native_words import words_of
 from tabletrends.llm.near_duplicates import near_duplicates
 from tabletrends.llm.quality import quality
+from tabletrends.llm.url_filter import blocked, host_and_path, rule_for, url_terms
 from tabletrends.sources.tables import read_table
 
 
@@ -24,3 +29,63 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their two-word shingles."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), size=2, percent=80)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+#: Weights that the sources take in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+#: Hosts and paths with a fixed verdict; the longest fitting rule decides.
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and sentences in every document, with the places of the names."""
+    found = license_phrases(read_table(spark, data_dir, "documents"))
+    places = F.col("name_places")
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        F.concat_ws(",", "name_labels").alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"), "score",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes."""
+    mix = mixed_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return mix.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "repeats"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fixed rule and verdict for the URL of every page."""
+    host, path = host_and_path(F.col("url"))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", host.alias("host"), path.alias("path"))
+    rule, verdict = rule_for(F.col("host"), F.col("path"), URL_RULES)
+    judged = pages.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("fixed"),
+                          url_terms(F.col("url")).alias("terms"))
+    by_terms = F.when(blocked(F.col("terms")), "block").otherwise("allow")
+    return judged.select(
+        "page_id", "host", "path", "rule", F.coalesce("fixed", by_terms).alias("verdict"), "terms.*"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items."""
+    docs = read_table(spark, data_dir, "documents")
+    hits = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"))
+    sizes = docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    return sizes.join(hits, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
+    )
