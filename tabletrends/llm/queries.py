@@ -6,7 +6,7 @@ flags) that make results easy to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrends.llm.decontaminate import benchmark_hits
@@ -14,6 +14,7 @@ from tabletrends.llm.licenses import license_phrases
 from tabletrends.llm.mixing import mixed_sources
 from tabletrends.llm.native_words import words_of
 from tabletrends.llm.near_duplicates import near_duplicates
+from tabletrends.llm.personal_data import KINDS, personal_data, trained_tagger
 from tabletrends.llm.quality import quality
 from tabletrends.llm.url_filter import blocked, host_and_path, rule_for, url_terms
 from tabletrends.sources.tables import read_table
@@ -44,6 +45,28 @@ URL_RULES = [
 ]
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and spans as kind:start:end."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal_data(F.col("text"), trained_tagger(docs)).alias("f")).select("doc_id", "f.*")
+    kinds = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(
+            spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))
+        ))
+
+    everything = F.array_sort(F.concat("fixed", "added"))
+    counts = [
+        F.size(F.filter(everything, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        for k, kind in enumerate(KINDS)
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(F.col("fixed")), 256).alias("base_sha256"),
+        listed(everything).alias("spans"), F.size("added").alias("n_added"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """License names and sentences in every document, with the places of the names."""
     found = license_phrases(read_table(spark, data_dir, "documents"))
