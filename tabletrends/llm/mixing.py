@@ -96,6 +96,45 @@ def thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select("source", (F.col("start") + whole).alias("threshold"))
 
 
+def position(key: Column, seed: int = 0) -> Column:
+    """Where a document stands among all, from its id's hash."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - POSITION_BITS)
+
+
+def mix_plan(sized: DataFrame, weights: tuple[float, ...], share: float, max_repeats: int) -> DataFrame:
+    """Per source: source_size, target, rounds and threshold.
+
+    ``sized`` has source, position and size.  A source's documents are taken ``rounds``
+    times, and once more if they stand below the threshold.
+    """
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = stored(
+        source_targets(sizes, weights, share, max_repeats)
+        .withColumn("rounds", rounds.cast("long"))
+        .withColumn("rest", F.col("target") - F.col("rounds") * F.col("source_size")),
+        "targets",
+    )
+    limits = thresholds(sized, targets).alias("l")
+    plan = targets.alias("t").join(limits, F.col("t.source").eqNullSafe(F.col("l.source")), "left")
+    return stored(plan.select("t.*", "threshold"), "mix-plan")
+
+
+def repeats(place: Column) -> Column:
+    """How often the plan takes a document that stands at ``place``."""
+    return F.col("p.rounds") + F.coalesce(place < F.col("p.threshold"), F.lit(False)).cast("long")
+
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    return stored(
+        docs.select(
+            F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+            word_count(F.col(text_col)).alias("size"), position(F.col(id_col), seed).alias("position"),
+        ),
+        "sizes",
+    )
+
+
 def mixed_sources(
     docs: DataFrame,
     weights: tuple[float, ...],
@@ -108,34 +147,34 @@ def mixed_sources(
 ) -> DataFrame:
     """Per document: its id, size, source_size, target and repeats (how often it is taken).
 
-    Sizes are words.  See ``source_targets`` for the targets.  A source's documents
-    are all taken as often as fits its target, and once more below its threshold, so
-    the sum is off by half a document at most.  Which documents these are depends on
-    their ids only, and a larger target keeps all that a smaller one took.  Null and
-    empty texts have size 0; a null source is a source of its own; rows that repeat
-    an id are taken alike.
+    Sizes are words.  See ``source_targets`` for the targets; a source's sum is off by
+    half a document at most.  Which documents are taken depends on their ids only, and a
+    larger target keeps all that a smaller one took.  Null and empty texts have size 0; a
+    null source is a source of its own; rows that repeat an id are taken alike.
     """
-    sized = stored(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("source"),
-            word_count(F.col(text_col)).alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 64 - POSITION_BITS).alias("position"),
-        ),
-        "sizes",
-    )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = stored(
-        source_targets(sizes, weights, share, max_repeats)
-        .withColumn("rounds", rounds.cast("long"))
-        .withColumn("rest", F.col("target") - F.col("rounds") * F.col("source_size")),
-        "targets",
-    )
-    limits = thresholds(sized, targets).alias("l")
-    plan = targets.alias("t").join(limits, F.col("t.source").eqNullSafe(F.col("l.source")), "left")
-    plan = plan.select("t.*", "threshold").alias("p")
-    once_more = F.coalesce(F.col("position") < F.col("threshold"), F.lit(False)).cast("long")
+    sized = _sized(docs, id_col, text_col, source_col, seed)
+    plan = mix_plan(sized, weights, share, max_repeats).alias("p")
     return sized.alias("s").join(plan, F.col("s.source").eqNullSafe(F.col("p.source"))).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("rounds") + once_more).alias("repeats")
+        F.col("id").alias(id_col), "size", "source_size", "target", repeats(F.col("s.position")).alias("repeats")
+    )
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weights: tuple[float, ...],
+    share: float = 1.5,
+    max_repeats: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    seed: int = 0,
+) -> DataFrame:
+    """The documents that the mix takes, with a column ``repeats`` (replacing one of that name).
+
+    Only the small plan is joined, so texts are not shuffled.
+    """
+    plan = mix_plan(_sized(docs, id_col, text_col, source_col, seed), weights, share, max_repeats)
+    taken = docs.drop("repeats").alias("d").join(
+        plan.alias("p"), F.col(f"d.{source_col}").eqNullSafe(F.col("p.source"))
     )
+    return taken.select("d.*", repeats(position(F.col(f"d.{id_col}"), seed)).alias("repeats")).where("repeats > 0")

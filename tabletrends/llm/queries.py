@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrends.llm.decontaminate import benchmark_hits
+from tabletrends.llm.language_model import language_scores
 from tabletrends.llm.licenses import license_phrases
 from tabletrends.llm.mixing import mixed_sources
 from tabletrends.llm.native_words import words_of
 from tabletrends.llm.near_duplicates import near_duplicates
 from tabletrends.llm.personal_data import KINDS, personal_data, trained_tagger
 from tabletrends.llm.quality import quality
+from tabletrends.llm.toxicity import toxicity_scores
 from tabletrends.llm.url_filter import blocked, host_and_path, rule_for, url_terms
 from tabletrends.sources.tables import read_table
 
@@ -112,3 +114,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
         (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
     )
+
+
+def fold(key: Column, folds: int) -> Column:
+    """A stable part (0 to folds - 1) for every id."""
+    return F.crc32(key.cast("string").cast("binary")) % folds
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids is kept out of the training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(F.col("doc_id"), 3) == 1
+    scores = toxicity_scores(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the ids is kept out of the training."""
+    held_out = fold(F.col("doc_id"), 5) == 1
+    scores = language_scores(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out)
