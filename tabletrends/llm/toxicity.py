@@ -85,21 +85,22 @@ def fired(voters: list[str]) -> Callable[[str | None], list[int]]:
     return votes
 
 
-def label_model(votes: np.ndarray, toxic_share: float, rounds: int = 25) -> np.ndarray:
+def label_model(votes: np.ndarray, marks: np.ndarray, toxic_share: float, rounds: int = 25) -> np.ndarray:
     """Probability that each text is toxic, from a 0/1 matrix of texts by voters.
 
     Expectation-maximisation estimates each voter's firing rate in both classes.
     Voters that fire together beyond what the class explains share their weight in the
     texts where they do.  A
     voter that does not fire abstains, since most toxic texts hold few of the patterns;
-    so the share of toxic texts is given, not estimated.
+    so the share of toxic texts is given, not estimated.  The texts' own marks (0 or 1)
+    count as much as the votes when the rates are estimated.
     """
-    chance = np.where(votes.any(axis=1), 0.95, toxic_share)
+    chance = marks
     for _ in range(rounds):
-        yes, no = chance.sum(), (1 - chance).sum()
-        on_yes = (chance @ votes + 0.5) / (yes + 1)
-        on_no = ((1 - chance) @ votes + 0.01) / (no + 1)
-        left = votes - np.outer(chance, on_yes) - np.outer(1 - chance, on_no)
+        belief = (chance + marks) / 2
+        on_yes = (belief @ votes + 0.5) / (belief.sum() + 1)
+        on_no = ((1 - belief) @ votes + 0.01) / ((1 - belief).sum() + 1)
+        left = votes - np.outer(belief, on_yes) - np.outer(1 - belief, on_no)
         spread = np.sqrt((left * left).sum(axis=0)) + 1e-9
         together = np.clip(left.T @ left / np.outer(spread, spread), 0, 1)
         company = np.maximum(votes @ np.where(together > 0.1, together, 0), 1)
@@ -142,11 +143,12 @@ def toxicity_scores(
     def voted(some: pd.Series) -> pd.Series:
         return some.map(votes, na_action=None)
 
-    rows = marked.select(voted(F.col("text")).alias("v")).collect()
+    rows = marked.select(voted(F.col("text")).alias("v"), "toxic").collect()
     matrix = np.zeros((len(rows) + 1, len(voters)), np.float32)  # one text without votes, if all else is missing
     for k, row in enumerate(rows):
         matrix[k, row["v"]] = 1
-    weights = linear_classifier(matrix, label_model(matrix, (toxic + 1) / (count + 10)))
+    marks = np.array([*(row["toxic"] for row in rows), 0], float)
+    weights = linear_classifier(matrix, label_model(matrix, marks, (toxic + 1) / (count + 10)))
 
     @F.pandas_udf("double")
     def scored(some: pd.Series) -> pd.Series:
