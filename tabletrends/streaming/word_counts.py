@@ -97,7 +97,6 @@ def start_word_count_stream(
     table: str,
     checkpoint: str,
     *,
-    duplicate_delay: str = "1 hour",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -105,18 +104,14 @@ def start_word_count_stream(
 ) -> StreamingQuery:
     """Start counting words over distinct lines; ``table`` holds every word's running count.
 
-    ``duplicate_delay`` is how far apart in landing time two copies of a line
-    may arrive and still be recognised as one.  Files are expected in landing
-    order (``received_at``): a line landing more than ``duplicate_delay``
-    behind the latest landing time already processed is taken for a late copy
-    and dropped.  With ``available_now`` the query processes what has landed
+    Every ``line_id`` counts once, however late it or a copy of it lands, so the
+    state holds every id seen; large streams need the RocksDB state store.
+    With ``available_now`` the query processes what has landed
     and stops; otherwise it keeps running.
     """
     write_keyed_table(spark.createDataFrame([], COUNT_SCHEMA), table, "word", buckets, mode="ignore")
     lines = read_landed_lines(spark, landing, max_files_per_trigger)
-    distinct = lines.withWatermark("received_at", duplicate_delay).dropDuplicatesWithinWatermark(
-        ["line_id"]
-    )
+    distinct = lines.dropDuplicates(["line_id"])
     counts = tokenize(distinct.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
