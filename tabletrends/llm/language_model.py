@@ -1,10 +1,13 @@
-"""Language-model scores: context-tree weighting over bytes, and a word-count baseline.
-
-The byte model codes each byte as eight yes/no decisions.  Every decision has a
-Krichevsky-Trofimov estimate in the context of no, one and two earlier bytes, and
-context-tree weighting mixes the three by how well each predicted the whole training
-text.  These weights depend on counts only, not on the order of the text, so the
-counts are gathered by Spark and a score is one table lookup per byte.
+"""Language-model scores: context-tree weighting, and a word-count baseline.
+
+The deepest context is the text itself: its earlier words return far more often than
+the corpus suggests, which carries its language, names and repetitions.  Where that
+says nothing a word has its share of the corpus, and a word never seen is spelled out.
+Spelling codes each byte as eight yes/no decisions.  Every decision has a
+Krichevsky-Trofimov estimate in the context of no, one and two earlier bytes of the
+word, and context-tree weighting mixes the three by how well each predicted the whole
+training text.  All of this depends on counts only, so Spark gathers the counts and a
+text is scored from its distinct words.
 """
 
 from __future__ import annotations
@@ -24,13 +27,22 @@ from tabletrends.llm.words import SPACES, Tokenizer
 COMMON_WORDS = 200_000
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0)
+#: Words of its own that a text needs to count as much as the whole corpus.
+OWN_WORDS = 300
+#: What each distinct word of a text leaves to words that it does not hold yet.
+DISCOUNT = 0.8
 _FLUSH = 1 << 22
 
 
 def triples(text: bytes | None) -> np.ndarray:
-    """Each byte with the two before it, as one number; a NUL byte ends the text."""
-    raw = np.frombuffer(b"\0\0" + (text or b"") + b"\0", np.uint8).astype(np.uint32)
-    return (raw[:-2] << 16) | (raw[1:-1] << 8) | raw[2:]
+    """Each byte of the words with the two before it, as one number.
+
+    Words are lower-cased, begin after two spaces and end with one; NUL ends the text.
+    """
+    spaced = b"  ".join([b"", *(text or b"").lower().split(), b"\0"])
+    raw = np.frombuffer(spaced, np.uint8).astype(np.uint32)
+    found = (raw[:-2] << 16) | (raw[1:-1] << 8) | raw[2:]
+    return found[(found & 0xFFFF) != 0x2020]
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,11 +148,12 @@ class ByteModel:
             table[k] = np.log10(np.where(bits, steps, 1 - steps)).sum(axis=-1)
         self.table = table.ravel()
 
-    def score(self, text: bytes | None) -> float:
-        """Log10 probability of the text and its end."""
+    def spelled(self, text: bytes | None) -> np.ndarray:
+        """Log10 probability of the spelling of each word, and of the end."""
         found = triples(text)
         older, newer = self.place[found >> 16], self.place[(found >> 8) & 255]
-        return float(self.table[(older * self.size + newer) * 256 + (found & 255)].sum(dtype=np.float64))
+        steps = self.table[(older * self.size + newer) * 256 + (found & 255)]
+        return np.add.reduceat(steps, np.flatnonzero((found >> 8) == 0x2020), dtype=np.float64)
 
 
 # --- scoring documents --------------------------------------------------------------------
@@ -160,38 +173,64 @@ def language_scores(
     text = F.col(text_col).cast("binary").alias("text")
     learnt = docs.where(training).select(text)
     words = stored(counts_of(learnt, _word_marks), "word-counts")
-    n_words, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_words, kinds, once = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)
+    ).first()
     below = n_words + 0.5 * (kinds + 1)
+    new = (once + 1) / (n_words + 1)  # chance of a word that training never saw
+    per_count, spelling = (1 - new) / max(n_words, 1), float(np.log10(new))
     common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
-    keys, logs = common["key"].to_numpy(), np.log10((common["n"].to_numpy() + 0.5) / below)
+    keys, counts = common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
     bytes_seen = counts_of(learnt, triples).toPandas()
     model = ByteModel(bytes_seen["key"].to_numpy(np.int64), bytes_seen["n"].to_numpy(np.int64))
-    fields = "n_tokens long, n_common long, common_score double, rare array<long>, score double, n_bytes long"
+    fields = (
+        "n_tokens long, n_common long, common_base double, common_score double, n_bytes long, "
+        "rare array<struct<key: long, times: long, spelled: double>>"
+    )
+
+    def parts_of(one: bytes | None) -> tuple:
+        marks, first, times = np.unique(_word_marks(one).view(np.int64), return_index=True, return_counts=True)
+        spelled = model.spelled(one)[first] + spelling
+        at = np.minimum(np.searchsorted(keys, marks), max(len(keys) - 1, 0))
+        held = keys[at] == marks if len(keys) else np.zeros(len(marks), bool)
+        n, often = counts[at[held]], times[held]
+        share, again = n * per_count + 10 ** spelled[held], often - 1
+        earlier = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again) + 1
+        score = np.log10(share).sum() + np.log10(np.repeat(OWN_WORDS * share, again) + earlier - DISCOUNT).sum()
+        score += np.log10(np.arange(len(times)) * DISCOUNT + OWN_WORDS).sum()
+        score -= np.log10(np.arange(times.sum()) + OWN_WORDS).sum()
+        rare = [
+            {"key": int(k), "times": int(t), "spelled": float(s)}
+            for k, t, s in zip(marks[~held], times[~held], spelled[~held])
+        ]
+        base = (often * np.log10((n + 0.5) / below)).sum()
+        return int(times.sum()), int(often.sum()), float(base), float(score), len(one or b"") + 1, rare
 
     @F.pandas_udf(fields)
     def scored(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for one in texts:
-            marks = _word_marks(one).view(np.int64)
-            at = np.minimum(np.searchsorted(keys, marks), max(len(keys) - 1, 0))
-            held = keys[at] == marks if len(keys) else np.zeros(len(marks), bool)
-            rows.append((len(marks), int(held.sum()), float(logs[at[held]].sum()), marks[~held],
-                         model.score(one), len(one or b"") + 1))
-        return pd.DataFrame(rows, columns=[f.split()[0] for f in fields.split(", ")])
+        names = ["n_tokens", "n_common", "common_base", "common_score", "n_bytes", "rare"]
+        return pd.DataFrame([parts_of(one) for one in texts], columns=names)
 
     parts = stored(docs.select(F.col(id_col).alias("id"), scored(text).alias("s")).select("id", "s.*"), "scores")
-    rare = parts.select("id", F.explode("rare").alias("key")).groupBy("id", "key").agg(F.count("*").alias("times"))
-    seen = F.coalesce("n", F.lit(0))
+    seen, times = F.coalesce("n", F.lit(0)), F.col("times")
+    share = seen * per_count + F.pow(F.lit(10.0), "spelled")
+    again = F.aggregate(  # the second and later times, each likelier than the one before
+        F.when(times > 1, F.sequence(F.lit(1).cast("long"), times - 1)).otherwise(F.array().cast("array<long>")),
+        F.lit(0.0), lambda total, k: total + F.log10(share * OWN_WORDS + k - DISCOUNT),
+    )
     rest = (
-        rare.join(words, "key", "left")
+        parts.select("id", F.inline("rare"))
+        .join(words, "key", "left")
         .groupBy("id")
-        .agg(F.sum(F.col("times") * F.log10((seen + 0.5) / F.lit(below))).alias("rare_score"),
-             F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_rare"))
+        .agg(F.sum(times * F.log10((seen + 0.5) / F.lit(below))).alias("rare_base"),
+             F.sum(F.when(seen > 0, F.log10(share)).otherwise(F.col("spelled")) + again).alias("rare_score"),
+             F.sum(F.when(seen > 0, times).otherwise(0)).alias("n_rare"))
     )
+    score = F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
     return parts.join(rest, "id", "left").select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(n_words).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score", (F.col("score") / F.col("n_bytes") * F.lit(-1 / np.log10(2).item())).alias("bits_per_byte"),
+        (F.col("common_base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        score.alias("score"), (score / F.col("n_bytes") * F.lit(-1 / np.log10(2).item())).alias("bits_per_byte"),
     )
