@@ -19,6 +19,7 @@ from tabletrends.llm.personal_data import KINDS, personal_data, trained_tagger
 from tabletrends.llm.quality import quality
 from tabletrends.llm.toxicity import toxicity_scores
 from tabletrends.llm.url_filter import blocked, host_and_path, rule_for, url_terms
+from tabletrends.llm.weak_quality import RULES, good, quality_scores
 from tabletrends.sources.tables import read_table
 
 
@@ -28,6 +29,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", quality(F.col("text")).alias("q")).select("doc_id", "q.*")
 
 
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from weak labels, and the rules that object."""
+    scores = quality_scores(read_table(spark, data_dir, "documents"))
+    objections = [F.when(F.get("votes", F.lit(k)) == 0, name) for k, (name, _, _) in enumerate(RULES)]
+    return scores.select(
+        "doc_id", "score", good(F.col("score")).alias("kept"), F.concat_ws(",", *objections).alias("objections")
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their two-word shingles."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), size=2, percent=80)

@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision.
 
-Voters are insults from a small lexicon and patterns (words and word beginnings)
-that stand out in texts marked as toxic.  Each votes "toxic" where it occurs.  A
+Voters are insults from a small lexicon and patterns (words, word beginnings, and
+beginnings that several words of a text share) that stand out in texts marked as toxic.  Each votes "toxic" where it occurs.  A
 generative label model estimates how often every voter fires in either class and
 which voters fire together, and turns their votes into the probability that a text
 is toxic.  A linear classifier learns these probabilities and scores all texts.
@@ -9,14 +9,14 @@ is toxic.  A linear classifier learns these probabilities and scores all texts.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletrends.llm.native_words import words_of
 from tabletrends.llm.stored import stored
 
 LEXICON = (
@@ -36,18 +36,26 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def patterns_in(words: Column) -> Column:
-    """The distinct words of a text, ended by a space, and their beginnings."""
-    whole = F.transform(words, lambda w: F.concat(w, F.lit(" ")))
-    starts = [F.transform(words, lambda w, n=n: F.substring(w, 1, n)) for n in BEGINNINGS]
-    return F.array_distinct(F.concat(whole, *starts))
+_TABLE = {c: c + 32 if 65 <= c <= 90 else " " for c in range(128) if not (chr(c).islower() or chr(c).isdigit())}
+
+
+def patterns_in(text: str | None) -> set[str]:
+    """The words of a text, ended by a space, and their beginnings; + marks those of several words."""
+    words = set((text or "").translate(_TABLE).split(" ")) - {""}
+    starts = Counter(word[:n] for word in words for n in BEGINNINGS if len(word) >= n)
+    return {word + " " for word in words} | starts.keys() | {start + "+" for start, n in starts.items() if n > 1}
 
 
 def found_voters(marked: DataFrame, toxic: int, others: int) -> list[str]:
     """Patterns far more frequent in toxic texts; ``marked`` has text and toxic."""
+
+    @F.pandas_udf("array<string>")
+    def patterns(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(patterns_in(text)) for text in texts], dtype=object)
+
     rate = (F.col("hits") + 0.1) / (toxic + 1) / ((F.col("n") - F.col("hits") + 0.1) / (others + 1))
     found = (
-        marked.select("toxic", F.explode(patterns_in(F.array_distinct(words_of(F.col("text"))))).alias("pattern"))
+        marked.select("toxic", F.explode(patterns("text")).alias("pattern"))
         .groupBy("pattern")
         .agg(F.sum("toxic").alias("hits"), F.count("*").alias("n"))
         .where((F.col("n") >= LEAST_TEXTS) & (rate >= LEAST_LIFT))
@@ -69,18 +77,9 @@ def shortest(patterns: set[str]) -> list[str]:
 def fired(voters: list[str]) -> Callable[[str | None], list[int]]:
     """A function that lists the voters with a vote on a text."""
     places = {voter: k for k, voter in enumerate(voters)}
-    lengths = sorted({len(v) for v in voters if not v.endswith(" ")})
-    upper = {c: c + 32 for c in range(65, 91)}
-    apart = {c: " " for c in range(128) if not chr(c).isalnum()}
-    table = {**upper, **apart}
 
     def votes(text: str | None) -> list[int]:
-        held = set()
-        for word in set((text or "").translate(table).split(" ")):
-            held.add(places.get(word + " "))
-            held.update(places.get(word[:n]) for n in lengths)
-        held.discard(None)
-        return sorted(held)
+        return sorted(places[pattern] for pattern in places.keys() & patterns_in(text))
 
     return votes
 

@@ -20,8 +20,9 @@ from tabletrends.llm.near_duplicates import first_of_each_group, near_duplicates
 from tabletrends.llm.personal_data import KINDS, best_set, pattern_spans, redacted
 from tabletrends.llm.quality import measure, quality
 from tabletrends.llm.tagger import CharTagger
-from tabletrends.llm.toxicity import toxicity_scores
+from tabletrends.llm.toxicity import patterns_in, toxicity_scores
 from tabletrends.llm.url_filter import SOFT, STRICT, _automaton, count_terms, host_and_path, rule_for
+from tabletrends.llm.weak_quality import quality_scores
 
 SCHEMA = "doc_id long, text string, source string, size string, id string"
 
@@ -187,3 +188,22 @@ def test_url_rules_and_terms(spark):
     assert count_terms("http://essex.example/free/win-free", automaton) == (0, 2)
     assert count_terms("http://porn.example/", automaton) == (1, 0)
     assert count_terms(None, automaton) == (0, 0)
+
+
+def test_weak_quality(spark, docs, nothing):
+    prose = [" ".join(long_text(seed)) + "." for seed in range(20, 50)]
+    junk = [" ".join(f"{word}$$%" for word in long_text(seed)) for seed in range(50, 56)]  # made-up noise
+    table = spark.createDataFrame(list(enumerate([*prose, *junk, None, "", " \n"])), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in quality_scores(table).collect()}
+    assert all(found[k]["score"] >= 0.5 for k in range(30))
+    assert all(found[k]["score"] < 0.5 for k in range(30, 36))
+    assert all(found[k]["score"] == 0 and found[k]["votes"] is None for k in range(36, 39))
+    assert quality_scores(docs).count() == docs.count()
+    assert quality_scores(nothing).count() == 0
+
+
+def test_patterns_shared_by_words():
+    found = patterns_in("Abcdef, abcdxy z")
+    assert {"abcdef ", "abcd", "abcd+", "abcde", "z "} <= found
+    assert "abcde+" not in found and "z" not in found
+    assert patterns_in(None) == patterns_in("") == set()
