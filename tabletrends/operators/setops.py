@@ -76,19 +76,11 @@ def compare_tables(a: DataFrame, b: DataFrame, compare_nullable: bool = False) -
     reason = schema_mismatch(a, b, compare_nullable)
     if reason is not None:
         return spark.createDataFrame([(False, reason)], "equal boolean, reason string")
+    if a.count() != b.count():  # Parquet footers answer this without reading rows
+        return spark.createDataFrame([(False, "row_count")], "equal boolean, reason string")
     side = "__side"
     tagged = a.withColumn(side, F.lit(1)).union(b.withColumn(side, F.lit(2)))
-    per_row = tagged.groupBy(*[col(c) for c in a.columns]).agg(
-        F.count_if(F.col(side) == 1).alias("_na"),
-        F.count_if(F.col(side) == 2).alias("_nb"),
-    )
-    totals = per_row.agg(
-        F.coalesce(F.sum("_na"), F.lit(0)).alias("_na"),
-        F.coalesce(F.sum("_nb"), F.lit(0)).alias("_nb"),
-        F.count_if((F.col("_na") == 0) | (F.col("_nb") == 0)).alias("_one_sided"),
-    )
-    failed = (
-        F.when(F.col("_na") != F.col("_nb"), F.lit("row_count"))
-        .when(F.col("_one_sided") > 0, F.lit("values"))
-    )
-    return totals.select(failed.isNull().alias("equal"), failed.alias("reason"))
+    sides = tagged.groupBy(*[col(c) for c in a.columns]).agg(F.min(side).alias("_a"), F.max(side).alias("_b"))
+    differing = sides.agg(F.count_if(F.col("_a") == F.col("_b")).alias("_n"))
+    failed = F.when(F.col("_n") > 0, F.lit("values"))
+    return differing.select(failed.isNull().alias("equal"), failed.alias("reason"))

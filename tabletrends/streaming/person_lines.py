@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from tabletrends.operators.records import bad_records, good_records, parse_records
+from tabletrends.streaming.batches import BATCH, append_batch, with_batch
 
 PERSON_LINE_SCHEMA = StructType(
     [StructField("line_id", LongType(), True), StructField("value", StringType(), True)]
@@ -42,21 +43,6 @@ QUARANTINE_SCHEMA = StructType(
         StructField("reason", StringType(), True),
     ]
 )
-BATCH = "batch_id"
-
-
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(BATCH, LongType(), True)])
-
-
-def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
 
 
 def start_person_parse_stream(
@@ -83,8 +69,8 @@ def start_person_parse_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _append_batch(good_records(batch), records, batch_id)
-            _append_batch(bad_records(batch), quarantine, batch_id)
+            append_batch(good_records(batch), records, batch_id)
+            append_batch(bad_records(batch), quarantine, batch_id)
         finally:
             batch.unpersist()
 
@@ -98,11 +84,11 @@ def start_person_parse_stream(
 
 def parsed_records(spark: SparkSession, records: str) -> DataFrame:
     """``line_id, NAME, AGE, COUNTRY`` appended so far."""
-    return spark.read.schema(_with_batch(RECORD_SCHEMA)).parquet(records).drop(BATCH)
+    return spark.read.schema(with_batch(RECORD_SCHEMA)).parquet(records).drop(BATCH)
 
 
 def quarantined_lines(spark: SparkSession, quarantine: str) -> DataFrame:
     """``line_id, value, reason`` of the malformed lines seen so far."""
     return (
-        spark.read.schema(_with_batch(QUARANTINE_SCHEMA)).parquet(quarantine).drop(BATCH)
+        spark.read.schema(with_batch(QUARANTINE_SCHEMA)).parquet(quarantine).drop(BATCH)
     )

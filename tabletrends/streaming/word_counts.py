@@ -4,15 +4,13 @@ Lines arrive as files in a landing folder (Parquet rows with the
 ``corpus_lines`` columns), in the order the files landed.  Two jobs:
 
 * ``start_word_count_stream`` keeps the running count of every word over
-  distinct lines.  A file that lands twice repeats its ``line_id`` values with
-  the same landing time; ``dropDuplicatesWithinWatermark`` on ``line_id``
-  drops the second copy while keeping only a bounded window of ids in state
-  (ids older than the watermark on ``received_at`` are evicted).  Counts are
-  a streaming aggregate in update mode; each micro-batch upserts the changed
-  words into a keyed Parquet table, so the table is current after every batch.
+  distinct lines, each ``line_id`` once however late it lands.
 * ``start_windowed_word_count_stream`` counts words per hour of file writing
-  time.  The watermark on ``written_at`` bounds the state and drops lines of
-  files that land more than ``lateness`` after later-written ones.
+  time and leaves out lines that landed more than ``lateness`` after they were
+  written.  The watermark on ``written_at`` only bounds the state.
+
+Every micro-batch appends the counts that it changed.  Counts only grow, so the
+largest one of a word is its latest.
 
 Progress lives in the checkpoint folder: after a stop, a restart resumes at
 the first unfinished micro-batch, and replaying a micro-batch rewrites the
@@ -28,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tabletrends.operators.aggregate import having_above
 from tabletrends.operators.text import tokenize
-from tabletrends.operators.upsert import merge_into, read_keyed_table, write_keyed_table
+from tabletrends.streaming.batches import BATCH, append_batch, with_batch
 
 # Columns of a landed text line.
 LINE_SCHEMA = StructType(
@@ -66,22 +64,21 @@ def read_landed_lines(
     return reader.parquet(landing)
 
 
-def _merge_batch(batch: DataFrame, table: str, keys: list[str], buckets: int) -> None:
-    # The merge reads the micro-batch twice (its buckets and its rows); keep it
-    # for the merge so the stateful step runs once.
-    batch.persist()
-    try:
-        merge_into(batch.sparkSession, table, batch, keys, "word", buckets)
-    finally:
-        batch.unpersist()
+def _latest(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The largest count of each key that any micro-batch wrote."""
+    keys = [name for name in schema.names if name != "count"]
+    rows = spark.read.schema(with_batch(schema)).parquet(table)
+    return rows.groupBy(*keys).agg(F.max("count").alias("count"))
 
 
 def _start(
-    frame: DataFrame, upsert, checkpoint: str, available_now: bool, processing_time: str | None
+    frame: DataFrame, table: str, checkpoint: str, available_now: bool, processing_time: str | None
 ) -> StreamingQuery:
+    empty = frame.sparkSession.createDataFrame([], with_batch(frame.schema))
+    empty.write.mode("ignore").partitionBy(BATCH).parquet(table)  # readable before the first batch
     writer = (
         frame.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(lambda batch, batch_id: append_batch(batch, table, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -100,7 +97,6 @@ def start_word_count_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    buckets: int = 16,
 ) -> StreamingQuery:
     """Start counting words over distinct lines; ``table`` holds every word's running count.
 
@@ -109,20 +105,16 @@ def start_word_count_stream(
     With ``available_now`` the query processes what has landed
     and stops; otherwise it keeps running.
     """
-    write_keyed_table(spark.createDataFrame([], COUNT_SCHEMA), table, "word", buckets, mode="ignore")
     lines = read_landed_lines(spark, landing, max_files_per_trigger)
     distinct = lines.dropDuplicates(["line_id"])
     counts = tokenize(distinct.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(batch, table, ["word"], buckets)
-
-    return _start(counts, upsert, checkpoint, available_now, processing_time)
+    return _start(counts, table, checkpoint, available_now, processing_time)
 
 
 def word_count_table(spark: SparkSession, table: str, threshold: int | None = 5) -> DataFrame:
-    """``word, count`` from the result table, only counts above ``threshold`` (None keeps all)."""
-    counts = read_keyed_table(spark, table, COUNT_SCHEMA)
+    """Latest ``word, count``, only counts above ``threshold`` (None keeps all)."""
+    counts = _latest(spark, table, COUNT_SCHEMA)
     return counts if threshold is None else having_above(counts, threshold)
 
 
@@ -137,19 +129,17 @@ def start_windowed_word_count_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    buckets: int = 16,
 ) -> StreamingQuery:
     """Start counting words per ``window`` of writing time; ``table`` holds ``window_start,
     window_end, word, count``.
 
-    Lines written more than ``lateness`` before the latest writing time seen
-    so far are dropped as too late; copies of a line count once.
+    Lines that landed more than ``lateness`` after they were written are left out,
+    however the files fall into micro-batches, if files are read in landing order;
+    copies of a line count once.
     """
-    write_keyed_table(
-        spark.createDataFrame([], WINDOW_COUNT_SCHEMA), table, "word", buckets, mode="ignore"
-    )
     lines = read_landed_lines(spark, landing, max_files_per_trigger)
-    timely = lines.withWatermark("written_at", lateness).dropDuplicatesWithinWatermark(["line_id"])
+    in_time = F.col("received_at") <= F.col("written_at") + F.expr(f"INTERVAL {lateness}")
+    timely = lines.where(in_time).withWatermark("written_at", lateness).dropDuplicatesWithinWatermark(["line_id"])
     tokens = tokenize(timely.select("written_at", "value"), keep=["written_at"])
     counts = tokens.groupBy(F.window("written_at", window).alias("w"), "word").agg(
         F.count(F.lit(1)).alias("count")
@@ -158,12 +148,9 @@ def start_windowed_word_count_stream(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(batch, table, ["window_start", "word"], buckets)
-
-    return _start(rows, upsert, checkpoint, available_now, processing_time)
+    return _start(rows, table, checkpoint, available_now, processing_time)
 
 
 def windowed_word_count_table(spark: SparkSession, table: str) -> DataFrame:
     """``window_start, window_end, word, count`` from the windowed result table."""
-    return read_keyed_table(spark, table, WINDOW_COUNT_SCHEMA)
+    return _latest(spark, table, WINDOW_COUNT_SCHEMA)

@@ -130,3 +130,18 @@ def test_windowed_word_count_drops_lines_that_land_too_late(spark):
         (11, "alpha"): 1,
         (11, "delta"): 1,
     }
+
+
+def test_word_count_stream_counts_a_line_that_lands_late_once(spark):
+    base = tempfile.mkdtemp(prefix="stream-late-line-")
+    day = [datetime(2026, 3, 1, hour) for hour in range(24)]
+    args = (spark, base + "/landing", base + "/counts", base + "/checkpoint")
+    # Made-up landed lines; the third lands behind the others after a restart, then again.
+    for name, row in [
+        ("a", (1, "f1", 1, "early word", day[9], day[10])), ("b", (2, "f2", 1, "word", day[14], day[15])),
+        ("c", (3, "f3", 1, "late word", day[10], day[11])), ("d", (3, "f3", 1, "late word", day[10], day[11])),
+    ]:
+        spark.createDataFrame([row], LINE_SCHEMA).write.parquet(f"{base}/landing/{name}")
+        start_word_count_stream(*args).awaitTermination()
+    got = {r.word: r["count"] for r in word_count_table(spark, base + "/counts", threshold=None).collect()}
+    assert got == {"early": 1, "word": 3, "late": 1}
