@@ -35,7 +35,7 @@ from tabletrends.operators.regression import (
     pooled_line,
 )
 from tabletrends.operators.records import drop_null_keys
-from tabletrends.operators.reshape import select_matching, unpivot_years
+from tabletrends.operators.reshape import prefix_columns, select_matching, unpivot_years
 from tabletrends.operators.series import (
     YEAR_PATTERN,
     change,
@@ -114,6 +114,11 @@ def year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_matching(_wide(spark, data_dir), YEAR_PATTERN)
 
 
+def prefixed_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table with ``population_`` before its year columns, to join it beside other yearly tables."""
+    return prefix_columns(_wide(spark, data_dir), YEAR_PATTERN, "population_")
+
+
 def named_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the wide table whose area name is not null."""
     return drop_null_keys(_wide(spark, data_dir), NAME)

@@ -131,3 +131,10 @@ def test_release_summary_agrees_with_area_and_cell_jobs(spark, odd):
         .collect()
     }
     assert summary == expected
+
+
+def test_prefixed_year_columns_keep_values(spark, odd):
+    table = population.prefixed_year_columns(spark, odd)
+    wide = spark.read.parquet(f"{odd}/population_wide.parquet")
+    assert table.columns[:3] == ["country_name", "country_code", "population_y1960"]
+    assert sorted(map(str, map(tuple, table.collect()))) == sorted(map(str, map(tuple, wide.collect())))
