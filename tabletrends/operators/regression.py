@@ -32,7 +32,8 @@ def features_as_array(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn(features, vector_to_array(col(features)))
 
 
-def _line_aggregates(x: Column, y: Column) -> list[Column]:
+def line_aggregates(x: Column, y: Column) -> list[Column]:
+    """Aggregates ``slope`` and ``intercept`` of the OLS line; points with a null x or y are left out."""
     # With constant x (or one point) the OLS line is y = mean(y): slope 0.
     has_points = F.count(F.lit(1)) > 0
     return [
@@ -55,7 +56,7 @@ def fit_by_key(
     xs, ys = col(x).cast("double"), col(y).cast("double")
     points = df.where(xs.isNotNull() & ys.isNotNull())
     return points.groupBy(*[col(k) for k in keys]).agg(
-        *_line_aggregates(xs, ys), F.count(F.lit(1)).alias("points")
+        *line_aggregates(xs, ys), F.count(F.lit(1)).alias("points")
     )
 
 
@@ -72,7 +73,7 @@ def pooled_line(df: DataFrame, x: str = "Year", y: str = "Population") -> DataFr
         F.lit(0.0),
     )
     return points.agg(
-        *_line_aggregates(xs, ys),
+        *line_aggregates(xs, ys),
         F.sqrt(sse / F.count(F.lit(1))).alias("rmse"),
         F.count(F.lit(1)).alias("points"),
     )

@@ -1,66 +1,83 @@
 """Keyed upsert into a Parquet table.
 
-The table is stored partitioned by a hash bucket of its leading key, so a
-merge rewrites only the buckets that receive new rows.  The touched buckets
-(at most ``buckets`` numbers) become a filter on the partition column, so
-untouched buckets are never read.  The merge is a full outer join of the
-touched buckets with the updates on the full key (unique on both sides, one
-shuffle of each side), materialized with ``checkpoint()`` so the rewrite no
-longer reads the files it replaces, then written back with dynamic partition
-overwrite.  Rerunning the same merge writes the same rows: merges are
-idempotent.
+The rows are stored by a hash bucket of their leading key.  A merge joins the
+buckets that receive rows with the updates and writes the result beside the old
+files as a new version; files in use are never replaced.  A version counts once the
+small table ``versions`` lists its buckets, which is one file added in one step.
+An interrupted merge therefore leaves the table as it was, and merging again writes
+the same rows again.  Merges into one table must run one after another.
+
+Old versions stay readable for jobs that began before a merge; they can be deleted
+when no such job is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tabletrends.functions.columns import col
-from tabletrends.sources.folders import checkpointed
 
 BUCKET = "bucket"
+VERSION = "version"
 
 
 def _bucketed(df: DataFrame, bucket_key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(col(bucket_key)), F.lit(buckets)).cast("int"))
 
 
-def table_schema(rows: StructType) -> StructType:
-    """Schema of a keyed table holding rows of schema ``rows``: the rows plus the bucket."""
-    return StructType([*rows.fields, StructField(BUCKET, IntegerType(), True)])
+def _add_version(df: DataFrame, path: str, buckets: Iterable[int], number: int, mode: str = "append") -> None:
+    """Write the rows of ``buckets``, then make them the newest ones."""
+    version = f"{number:06d}-{uuid.uuid4().hex}"
+    df.write.partitionBy(BUCKET).parquet(f"{path}/rows/{VERSION}={version}")
+    listed = df.sparkSession.createDataFrame(
+        [(bucket, number, version) for bucket in buckets], f"{BUCKET} int, number int, {VERSION} string"
+    )
+    listed.coalesce(1).write.mode(mode).parquet(f"{path}/versions")
 
 
-def write_keyed_table(
-    df: DataFrame, path: str, bucket_key: str, buckets: int = 64, mode: str = "errorifexists"
-) -> None:
-    """Create the table at ``path`` from ``df``, partitioned by key bucket.
+def _newest(spark: SparkSession, path: str) -> list:
+    """For each bucket its newest version, with the version's number."""
+    listed = spark.read.parquet(f"{path}/versions")
+    return listed.groupBy(BUCKET).agg(F.max(F.struct("number", VERSION)).alias("newest")).select(
+        BUCKET, "newest.*"
+    ).collect()
 
-    An existing ``path`` is an error by default; ``mode='ignore'`` keeps an
-    existing table (a restarted job keeps the table it already has).
-    """
-    _bucketed(df, bucket_key, buckets).write.mode(mode).partitionBy(BUCKET).parquet(path)
+
+def _rows(spark: SparkSession, path: str, rows: StructType | None, newest: list) -> DataFrame:
+    """The stored rows of the listed buckets; other folders are not read."""
+    reader = spark.read
+    if rows is not None:
+        folders = [StructField(VERSION, StringType(), True), StructField(BUCKET, IntegerType(), True)]
+        reader = reader.schema(StructType([*rows.fields, *folders]))
+    by_version: dict[str, list[int]] = {}
+    for row in newest:
+        by_version.setdefault(row[VERSION], []).append(row[BUCKET])
+    wanted = F.lit(False)
+    for version, buckets in by_version.items():
+        wanted = wanted | ((F.col(VERSION) == version) & F.col(BUCKET).isin(buckets))
+    return reader.parquet(f"{path}/rows").where(wanted).drop(VERSION)
+
+
+def write_keyed_table(df: DataFrame, path: str, bucket_key: str, buckets: int = 64) -> None:
+    """Create the table at ``path`` from ``df``; an existing table is an error."""
+    _add_version(_bucketed(df, bucket_key, buckets), path, range(buckets), 0, mode="errorifexists")
 
 
 def read_keyed_table(spark: SparkSession, path: str, rows: StructType | None = None) -> DataFrame:
-    """The rows of a keyed table, without its bucket column.
+    """The newest rows of a keyed table.
 
     Pass the row schema ``rows`` to read a table that may still be empty.
     """
-    reader = spark.read if rows is None else spark.read.schema(table_schema(rows))
-    return reader.parquet(path).drop(BUCKET)
+    return _rows(spark, path, rows, _newest(spark, path)).drop(BUCKET)
 
 
 def merge_into(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    bucket_key: str,
-    buckets: int = 64,
+    spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], bucket_key: str
 ) -> None:
     """Upsert ``updates`` into the table at ``path`` on ``keys``.
 
@@ -68,31 +85,16 @@ def merge_into(
     column, nulls included; keys only in the table keep their row; nothing is
     deleted.  ``updates`` must hold one row per key and the table's columns.
     """
-    target = spark.read.schema(table_schema(updates.schema)).parquet(path)
-    columns = [c for c in target.columns if c != BUCKET]
-    values = [c for c in columns if c not in keys]
-    incoming = _bucketed(updates.select(*[col(c) for c in columns]), bucket_key, buckets)
-    # At most ``buckets`` small numbers: only those partitions are read (the
-    # filter on the partition column prunes the scan) and rewritten.
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+    newest = _newest(spark, path)  # one row per bucket
+    incoming = _bucketed(updates, bucket_key, len(newest))
+    touched = {r[0] for r in incoming.select(BUCKET).distinct().collect()}
     if not touched:
         return
-    current = target.where(F.col(BUCKET).isin(touched))
+    current = _rows(spark, path, updates.schema, [row for row in newest if row[BUCKET] in touched])
     t, u = current.alias("t"), incoming.alias("u")
-    on = [F.col(f"t.{k}") == F.col(f"u.{k}") for k in keys]
-    joined = t.join(u, on, "full_outer")
+    joined = t.join(u, [F.col(f"t.{k}") == F.col(f"u.{k}") for k in keys], "full_outer")
     in_update = F.col(f"u.{keys[0]}").isNotNull()
-    merged = checkpointed(
-        joined.select(
-            *[F.coalesce(F.col(f"u.{k}"), F.col(f"t.{k}")).alias(k) for k in keys],
-            *[F.when(in_update, F.col(f"u.{v}")).otherwise(F.col(f"t.{v}")).alias(v) for v in values],
-            F.coalesce(F.col(f"u.{BUCKET}"), F.col(f"t.{BUCKET}")).alias(BUCKET),
-        )
-    )
-    (
-        merged.select(*[col(c) for c in columns], BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
+    merged = joined.select(
+        *[F.when(in_update, F.col(f"u.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in incoming.columns]
     )
+    _add_version(merged, path, sorted(touched), 1 + max(row["number"] for row in newest))

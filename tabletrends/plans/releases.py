@@ -178,13 +178,13 @@ def population_release_upsert(
     """Keep the typed long table keyed by ``(country_code, Year)`` and upsert the new release.
 
     The table is written to ``table`` (a new folder of this run when not
-    given), the new release is merged into it in place, and the merged table
+    given), the new release is merged into it, and the merged table
     is returned.  Merging the same release again changes nothing.
     """
     old, new = _releases(spark, data_dir)
     path = table or run_folder(spark, "population_release_upsert") + "/population_long"
     write_keyed_table(_typed_long(old), path, bucket_key=KEY, buckets=buckets)
-    merge_into(spark, path, _typed_long(new), keys=[KEY, "Year"], bucket_key=KEY, buckets=buckets)
+    merge_into(spark, path, _typed_long(new), keys=[KEY, "Year"], bucket_key=KEY)
     return read_keyed_table(spark, path).select(KEY, NAME, "Year", "Population")
 
 

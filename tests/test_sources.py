@@ -6,6 +6,8 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tabletrends.operators.upsert import merge_into, read_keyed_table, write_keyed_table
@@ -94,12 +96,29 @@ def test_upsert_merges_and_is_idempotent(spark):
     write_keyed_table(target, path, bucket_key="code", buckets=4)
     expected = {("a", 1, "x", 10), ("a", 2, "x2", None), ("b", 1, "y", 30), ("c", 1, "z", 5)}
     for _ in range(2):
-        merge_into(spark, path, updates, ["code", "year"], bucket_key="code", buckets=4)
+        merge_into(spark, path, updates, ["code", "year"], bucket_key="code")
         got = {tuple(r) for r in read_keyed_table(spark, path).select("code", "year", "name", "value").collect()}
         assert got == expected
     assert read_keyed_table(spark, path).where(F.col("code") == "b").count() == 1
 
 
+def test_interrupted_upsert_leaves_the_table_as_it_was(spark, monkeypatch):
+    path, schema = _fresh("keyed-stop"), "code string, value bigint"
+    write_keyed_table(spark.createDataFrame([("a", 1), ("b", 2)], schema), path, bucket_key="code", buckets=2)
+    updates = spark.createDataFrame([("a", 10), ("c", 3)], schema)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:  # the rows are written, their version is not listed
+        patched.setattr(SparkSession, "createDataFrame", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_into(spark, path, updates, ["code"], bucket_key="code")
+    assert {tuple(r) for r in read_keyed_table(spark, path).collect()} == {("a", 1), ("b", 2)}
+    merge_into(spark, path, updates, ["code"], bucket_key="code")
+    assert sorted(map(tuple, read_keyed_table(spark, path).collect())) == [("a", 10), ("b", 2), ("c", 3)]
+
+
 def test_commune_code_anomalies_on_made_up_rows(spark, tmp_path):
     # Made-up commune rows: one of each code problem, plus a copy and a clean row.
     rows = [
