@@ -38,8 +38,10 @@ from tabletrends.operators.records import drop_null_keys
 from tabletrends.operators.reshape import prefix_columns, select_matching, unpivot_years
 from tabletrends.operators.series import (
     YEAR_PATTERN,
+    cast_columns,
     change,
     dedupe_series,
+    fill_numeric,
     percent_change,
     series_cells,
     with_previous,
@@ -82,9 +84,8 @@ def cast_population_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cells are read as numbers with decimals truncated; unparsable text gives null.
     """
-    return _cells(spark, data_dir).select(
-        KEY, NAME, "Year", parse_long_truncating("cell").alias("Population")
-    )
+    cells = _cells(spark, data_dir).select(KEY, NAME, "Year", F.col("cell").alias("Population"))
+    return cast_columns(cells, {"Population": "bigint"})
 
 
 def previous_year_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,14 +142,10 @@ def population_change_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_numeric_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed long table plus ``change``, with null and NaN as 0 in the numeric columns."""
     cells = _cells(spark, data_dir)
-    change_value = change("cell", "prev_cell")
-    return cells.select(
-        KEY,
-        NAME,
-        "Year",
-        F.coalesce(parse_long_truncating("cell"), F.lit(0).cast("bigint")).alias("Population"),
-        F.coalesce(F.nanvl(change_value, F.lit(0.0)), F.lit(0.0)).alias("change"),
+    typed = cells.select(
+        KEY, NAME, "Year", parse_long_truncating("cell").alias("Population"), change("cell", "prev_cell").alias("change")
     )
+    return fill_numeric(typed)
 
 
 def population_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tabletrends.functions.formatting import format_count
 from tabletrends.functions.text import split_tokens, utf16_length
-from tabletrends.operators.aggregate import global_rank, sort_by_count
+from tabletrends.operators.aggregate import global_rank, row_count, sort_by_count
 from tabletrends.operators.sketches import approx_distinct, heavy_hitters, sampled_counts
 from tabletrends.operators.text import distinct_lines, tokenize, word_counts
 from tabletrends.sources.folders import checkpointed, run_folder
@@ -107,6 +108,24 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(_lines(spark, data_dir), by=["file_name"])
 
 
+def file_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words that best set each file apart: ``file_name, rank, word, count, files_with_word, score``.
+
+    ``score`` is the word's count in the file times ``ln((F + 1) / (files_with_word + 1))``
+    for F files.  Copies of a line count once, the empty token is left out, and scores
+    equal to 9 decimals rank by word.
+    """
+    lines = distinct_lines(_lines(spark, data_dir).select("line_id", "file_name", "value"))
+    counts = word_counts(lines, by=["file_name"]).where("word != ''")
+    spread = counts.groupBy("word").agg(F.count("*").alias("files_with_word"))
+    files = _lines(spark, data_dir).agg(F.count_distinct("file_name")).scalar()
+    rarity = F.log((files + 1) / (F.col("files_with_word") + 1))
+    scored = counts.join(spread, "word").withColumn("score", F.col("count") * rarity)
+    best = Window.partitionBy("file_name").orderBy(F.round("score", 9).desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= n)
+    return ranked.select("file_name", "rank", "word", "count", "files_with_word", "score")
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: estimated number of distinct tokens (HyperLogLog++, 1% standard error)."""
     tokens = tokenize(_lines(spark, data_dir))
@@ -164,9 +183,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Parquet keeps row counts in its footers, so each count reads no data pages.
     """
     counts = [
-        read_table(spark, data_dir, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
+        row_count(read_table(spark, data_dir, name), "row_count").select(F.lit(name).alias("table_name"), "row_count")
         for name in PROJECT_TABLES
     ]
     return reduce(DataFrame.unionByName, counts)
@@ -226,6 +243,23 @@ WORD_COUNT_PER_FILE_SQL = (
     "GROUP BY file_name, word"
 )
 
+FILE_KEYWORDS_SQL = (
+    "WITH" + _TOKEN_STEPS.replace("FROM corpus_lines", "FROM (SELECT DISTINCT line_id, file_name, value FROM corpus_lines)")
+    + """,
+in_file AS (SELECT file_name, word, count(*) AS count FROM tokens WHERE word <> '' GROUP BY file_name, word),
+scored AS (
+    SELECT *, count(*) OVER (PARTITION BY word) AS files_with_word,
+           count * ln(((SELECT count(DISTINCT file_name) FROM corpus_lines) + 1)
+                      / (count(*) OVER (PARTITION BY word) + 1)) AS score
+    FROM in_file
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(score, 9) DESC, word) AS rank FROM scored
+)
+SELECT file_name, rank, word, count, files_with_word, score FROM ranked WHERE rank <= 10
+"""
+)
+
 TABLE_ROW_COUNTS_SQL = """
 SELECT 'corpus_lines' AS table_name, count(*) AS row_count FROM corpus_lines
 UNION ALL SELECT 'person_lines', count(*) FROM person_lines

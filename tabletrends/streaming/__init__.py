@@ -1,5 +1,6 @@
 """Structured Streaming jobs: word counts and person-line parsing as files land."""
 
+from tabletrends.streaming.landings import landing_delays, late_lines, start_landing_delay_stream
 from tabletrends.streaming.person_lines import (
     parsed_records,
     quarantined_lines,
@@ -14,6 +15,9 @@ from tabletrends.streaming.word_counts import (
 )
 
 __all__ = [
+    "landing_delays",
+    "late_lines",
+    "start_landing_delay_stream",
     "parsed_records",
     "quarantined_lines",
     "start_person_parse_stream",

@@ -19,7 +19,7 @@ same rows, so no line is lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -64,6 +64,11 @@ def read_landed_lines(
     return reader.parquet(landing)
 
 
+def landed_late(after: str) -> Column:
+    """Whether a line landed more than ``after`` (such as ``6 hours``) after it was written."""
+    return F.col("received_at") > F.col("written_at") + F.expr(f"INTERVAL {after}")
+
+
 def _latest(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The largest count of each key that any micro-batch wrote."""
     keys = [name for name in schema.names if name != "count"]
@@ -138,8 +143,7 @@ def start_windowed_word_count_stream(
     copies of a line count once.
     """
     lines = read_landed_lines(spark, landing, max_files_per_trigger)
-    in_time = F.col("received_at") <= F.col("written_at") + F.expr(f"INTERVAL {lateness}")
-    timely = lines.where(in_time).withWatermark("written_at", lateness).dropDuplicatesWithinWatermark(["line_id"])
+    timely = lines.where(~landed_late(lateness)).withWatermark("written_at", lateness).dropDuplicatesWithinWatermark(["line_id"])
     tokens = tokenize(timely.select("written_at", "value"), keep=["written_at"])
     counts = tokens.groupBy(F.window("written_at", window).alias("w"), "word").agg(
         F.count(F.lit(1)).alias("count")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tabletrends.plans import communes, persons, population, releases, text
+from tabletrends.plans import communes, persons, population, population_review, releases, text
 
 from oracle import assert_matches, duckdb_rows
 
@@ -21,6 +21,7 @@ CASES = [
     (text, "corpus_line_lengths", "CORPUS_LINE_LENGTHS_SQL"),
     (text, "word_count_distinct_lines", "WORD_COUNT_DISTINCT_LINES_SQL"),
     (text, "word_count_per_file", "WORD_COUNT_PER_FILE_SQL"),
+    (text, "file_keywords", "FILE_KEYWORDS_SQL"),
     (text, "table_row_counts", "TABLE_ROW_COUNTS_SQL"),
     (text, "text_sink", "TEXT_SINK_SQL"),
     (persons, "parse_person_lines", "PARSE_PERSON_LINES_SQL"),
@@ -38,6 +39,10 @@ CASES = [
     (communes, "preview_communes", "PREVIEW_COMMUNES_SQL"),
     (communes, "commune_population_by_region", "COMMUNE_POPULATION_BY_REGION_SQL"),
     (communes, "commune_code_anomalies", "COMMUNE_CODE_ANOMALIES_SQL"),
+    (communes, "commune_table_load", "COMMUNE_TABLE_LOAD_SQL"),
+    (population_review, "largest_areas_by_year", "LARGEST_AREAS_BY_YEAR_SQL"),
+    (population_review, "population_forecast_backtest", "POPULATION_FORECAST_BACKTEST_SQL"),
+    (population_review, "population_jumps", "POPULATION_JUMPS_SQL"),
     (population, "unpivot_population", "UNPIVOT_POPULATION_SQL"),
     (population, "cast_population_values", "CAST_POPULATION_VALUES_SQL"),
     (population, "previous_year_population", "PREVIOUS_YEAR_POPULATION_SQL"),
