@@ -1,19 +1,17 @@
-"""Language-model scores: context-tree weighting, and a word-count baseline.
-
-The deepest context is the text itself: its earlier words return far more often than
-the corpus suggests, which carries its language, names and repetitions.  Where that
-says nothing a word has its share of the corpus, and a word never seen is spelled out.
-Spelling codes each byte as eight yes/no decisions.  Every decision has a
-Krichevsky-Trofimov estimate in the context of no, one and two earlier bytes of the
-word, and context-tree weighting mixes the three by how well each predicted the whole
-training text.  All of this depends on counts only, so Spark gathers the counts and a
-text is scored from its distinct words.
+"""Language-model scores: context-tree weighting over bytes, and a word-count baseline.
+
+Each byte of a text is coded as eight yes/no decisions.  Every decision has a
+Krichevsky-Trofimov estimate in the context of no, one, and up to ``DEPTH`` earlier
+bytes, and context-tree weighting mixes them by how well each predicted the whole
+training text.  All of this depends on counts only: Spark sums the counts and the
+weights of each depth from those of the next deeper one, and the bytes of a text find
+their probability by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import lgamma, log, pi
+from math import log, pi
 
 import numpy as np
 import pandas as pd
@@ -23,26 +21,30 @@ from pyspark.sql import functions as F
 from tabletrends.llm.stored import stored
 from tabletrends.llm.words import SPACES, Tokenizer
 
+#: Earlier bytes that the deepest context holds; with the next byte they fit one long.
+DEPTH = 6
 #: Words whose counts every task holds; counts of all other words are joined.
 COMMON_WORDS = 200_000
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0)
-#: Words of its own that a text needs to count as much as the whole corpus.
-OWN_WORDS = 300
-#: What each distinct word of a text leaves to words that it does not hold yet.
-DISCOUNT = 0.8
+#: Up to this many bytes in context (some hundred MB) are sent to every executor.
+BROADCAST_BYTES = 10_000_000
+#: Log-probabilities are summed as whole numbers of this size, so that no order matters.
+UNIT = 1e-9
 _FLUSH = 1 << 22
 
 
-def triples(text: bytes | None) -> np.ndarray:
-    """Each byte of the words with the two before it, as one number.
+def bytes_in_context(text: bytes | None) -> np.ndarray:
+    """Each byte of the text with the ``DEPTH`` before it, as one number, newest byte lowest.
 
-    Words are lower-cased, begin after two spaces and end with one; NUL ends the text.
+    Words are lower-cased and end with one space; NUL stands before and after the text.
     """
-    spaced = b"  ".join([b"", *(text or b"").lower().split(), b"\0"])
-    raw = np.frombuffer(spaced, np.uint8).astype(np.uint32)
-    found = (raw[:-2] << 16) | (raw[1:-1] << 8) | raw[2:]
-    return found[(found & 0xFFFF) != 0x2020]
+    spaced = b" ".join([*(text or b"").lower().split(), b"\0"])
+    raw = np.frombuffer(bytes(DEPTH) + spaced, np.uint8).astype(np.int64)
+    found = np.zeros(len(spaced), np.int64)
+    for k in range(DEPTH + 1):
+        found = (found << 8) | raw[k : k + len(spaced)]
+    return found
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,74 +88,97 @@ def counts_of(texts: DataFrame, of_text) -> DataFrame:
 # --- the byte model ---------------------------------------------------------------------
 
 
-def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Log of the gamma function for x > 0, to about 1e-10: Stirling's series at x + 8."""
+    y = x + 8
+    z = 1 / (y * y)
+    series = (1 / 12 - z * (1 / 360 - z / 1260)) / y
+    steps = np.prod([x + k for k in range(8)], axis=0)
+    return (y - 0.5) * np.log(y) - y + 0.5 * log(2 * pi) + series - np.log(steps)
+
+
+def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of so many zeros and ones in any order."""
-    values, which = np.unique(np.concatenate([zeros.ravel(), ones.ravel()]), return_inverse=True)
-    half = np.array([lgamma(v + 0.5) for v in values])[which].reshape(2, *zeros.shape)
-    totals, which = np.unique(zeros + ones, return_inverse=True)
-    whole = np.array([lgamma(v + 1.0) for v in totals])[which].reshape(zeros.shape)
-    return half[0] + half[1] - whole - log(pi)
-
-
-def _decisions(counts: np.ndarray) -> np.ndarray:
-    """(..., 256) byte counts as (2, ..., 256): zeros and ones at each node of the bit tree."""
-    tree = np.zeros((*counts.shape[:-1], 512), np.int64)
-    tree[..., 256:] = counts
-    for node in range(255, 0, -1):
-        tree[..., node] = tree[..., 2 * node] + tree[..., 2 * node + 1]
-    return np.stack([tree[..., 0:512:2], tree[..., 1:512:2]])
-
-
-class ByteModel:
-    """Log10 probabilities of bytes after two others, from counts of such triples."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        older, newer, byte = keys >> 16, (keys >> 8) & 255, keys & 255
-        known = np.union1d(older, newer)
-        #: Place of each context byte; all that training never saw share the last.
-        self.place = np.full(256, len(known), np.int64)
-        self.place[known] = np.arange(len(known))
-        size = self.size = len(known) + 1
-        path = [[(256 + b) >> k for k in range(8, 0, -1)] for b in range(256)]
-        bits = np.array([[b >> k & 1 for k in range(7, -1, -1)] for b in range(256)], bool)
-
-        near = np.zeros((size, 256), np.int64)
-        np.add.at(near, (self.place[newer], byte), counts)
-        none, one = _decisions(near.sum(axis=0)), _decisions(near)
-        by_older = [np.flatnonzero(self.place[older] == k) for k in range(size)]
-
-        def two(k: int) -> np.ndarray:
-            far = np.zeros((size, 256), np.int64)
-            np.add.at(far, (self.place[newer[by_older[k]]], byte[by_older[k]]), counts[by_older[k]])
-            return _decisions(far)
-
-        deepest = sum(_log_kt(*two(k)) for k in range(size))
-        log_one = _log_kt(*one)
-        mixed_one = np.logaddexp(log_one, deepest) - log(2)
-        stop_one = np.exp(log_one - log(2) - mixed_one)
-        log_none = _log_kt(*none)
-        stop_none = np.exp(log_none - np.logaddexp(log_none, mixed_one.sum(axis=0)))
-
-        def estimate(at: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-            """Chance of a one; a context without any count leaves it to the shorter one."""
-            return np.where(at.sum(axis=0) > 0, (at[1] + 0.5) / (at.sum(axis=0) + 1), otherwise)
-
-        chance_none = estimate(none, 0.5)
-        chance_one = estimate(one, chance_none)
-        table = np.empty((size, size, 256), np.float32)
-        for k in range(size):
-            chance = stop_one * chance_one + (1 - stop_one) * estimate(two(k), chance_one)
-            chance = stop_none * chance_none + (1 - stop_none) * chance
-            steps = chance[:, path]
-            table[k] = np.log10(np.where(bits, steps, 1 - steps)).sum(axis=-1)
-        self.table = table.ravel()
-
-    def spelled(self, text: bytes | None) -> np.ndarray:
-        """Log10 probability of the spelling of each word, and of the end."""
-        found = triples(text)
-        older, newer = self.place[found >> 16], self.place[(found >> 8) & 255]
-        steps = self.table[(older * self.size + newer) * 256 + (found & 255)]
-        return np.add.reduceat(steps, np.flatnonzero((found >> 8) == 0x2020), dtype=np.float64)
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - log(pi)
+
+
+def _mixed(zeros: pd.Series, ones: pd.Series, deeper: pd.Series) -> pd.DataFrame:
+    """Log of the weighted probability, and the share of it that needs no longer context.
+
+    ``deeper`` is the sum over the contexts one byte longer; the longest have none (null).
+    """
+    own, below = log_kt(zeros.to_numpy(float), ones.to_numpy(float)), deeper.to_numpy(float)
+    longest = np.isnan(below)
+    both = np.logaddexp(own, below)
+    return pd.DataFrame({
+        "weighted": np.where(longest, own, both - log(2)), "stop": np.where(longest, 1.0, np.exp(own - both)),
+    })
+
+
+def _decisions(counts: DataFrame) -> DataFrame:
+    """The eight decisions of each byte: its ``key``, ``n``, ``node`` (context and bits so far) and ``bit``."""
+    rows = counts.select("*", F.explode(F.array(*map(F.lit, range(8)))).alias("k"))
+    node = F.expr("(shiftright(key, 8) * 256) + shiftright((key & 255) + 256, 8 - k)")
+    return rows.select("key", "n", node.alias("node"), F.expr("shiftright(key, 7 - k) & 1").alias("bit"))
+
+
+def _shorter(node: Column, depth: int) -> Column:
+    """The same decision in the context of the last ``depth`` bytes."""
+    return node.bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+
+
+def byte_scores(counts: DataFrame) -> DataFrame:
+    """(key, score) for every byte in context: its log10 probability in ``UNIT``.
+
+    ``counts`` has the distinct keys and how often training has each, which may be 0.
+    A context that training never saw leaves the decision to the shorter one.
+    """
+    n, bit, zeros, ones = map(F.col, ("n", "bit", "zeros", "ones"))
+    sums = [F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper")]
+    level = _decisions(counts).groupBy("node").agg(
+        F.sum(n * (1 - bit)).alias("zeros"), F.sum(n * bit).alias("ones"), F.lit(None).cast("double").alias("deeper")
+    )
+    mixed, levels = F.pandas_udf(_mixed, "weighted double, stop double"), []
+    for depth in range(DEPTH, -1, -1):
+        if levels:
+            level = levels[-1].groupBy(_shorter(F.col("node"), depth).alias("node")).agg(*sums)
+        level = level.select("node", "zeros", "ones", mixed("zeros", "ones", "deeper").alias("m"))
+        levels.append(stored(level.select("node", "zeros", "ones", "m.*"), "contexts"))
+
+    # From the shortest context on: the chance so far, the weight left, and the last estimate.
+    above = levels[0].sparkSession.range(1, 256).select(
+        F.col("id").alias("above"), F.lit(0.0).alias("chance"), F.lit(1.0).alias("left"), F.lit(0.5).alias("last")
+    )
+    for depth, level in enumerate(reversed(levels)):
+        key = _shorter(F.col("node"), max(depth - 1, 0))
+        total = zeros + ones
+        estimate = F.when(total > 0, (ones + 0.5) / (total + 1)).otherwise(F.col("last"))
+        above = stored(level.withColumn("above", key).join(above, "above").withColumn("estimate", estimate).select(
+            F.col("node").alias("above"),
+            (F.col("chance") + F.col("left") * F.col("stop") * F.col("estimate")).alias("chance"),
+            (F.col("left") * (1 - F.col("stop"))).alias("left"), F.col("estimate").alias("last"),
+        ), "chances")
+    chance = F.when(bit == 1, F.col("chance")).otherwise(1 - F.col("chance"))
+    steps = _decisions(counts).join(above.select(F.col("above").alias("node"), "chance"), "node")
+    return steps.groupBy("key").agg(F.round(F.sum(F.log10(chance)) / UNIT).cast("long").alias("score"))
+
+
+def text_scores(docs: DataFrame, training: Column) -> DataFrame:
+    """(id, score): log10 probability of the texts of each id, learnt where ``training`` holds."""
+    learnt = F.coalesce(training, F.lit(False))
+    seen = counts_of(docs.where(learnt).select("text"), bytes_in_context)
+    others = counts_of(docs.where(~learnt).select("text"), bytes_in_context).withColumn("n", F.lit(0).cast("long"))
+    counts = stored(seen.union(others).groupBy("key").agg(F.sum("n").alias("n")), "byte-counts")
+    scores = stored(byte_scores(counts), "byte-scores")
+
+    @F.pandas_udf("array<long>")
+    def keys(texts: pd.Series) -> pd.Series:
+        return pd.Series([bytes_in_context(text) for text in texts], dtype=object)
+
+    found = docs.select("id", F.explode(keys("text")).alias("key"))
+    few = scores.count() <= BROADCAST_BYTES
+    found = found.join(F.broadcast(scores) if few else scores, "key")
+    return found.groupBy("id").agg((F.sum("score") * UNIT).alias("score"))
 
 
 # --- scoring documents --------------------------------------------------------------------
@@ -168,69 +193,46 @@ def language_scores(
     (A-Z lower-cased) and one end per text; the baseline gives a token seen c times
     among N, of V kinds, the probability (c + 0.5) / (N + 0.5 (V + 1)).  Null and
     empty texts consist of their end.  Ids should be unique; rows without an id or
-    with a repeated one share the sum of their rare words.
+    with a repeated one share the sum of their rare words and of their scores.
     """
     text = F.col(text_col).cast("binary").alias("text")
-    learnt = docs.where(training).select(text)
-    words = stored(counts_of(learnt, _word_marks), "word-counts")
-    n_words, kinds, once = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)
-    ).first()
+    words = stored(counts_of(docs.where(training).select(text), _word_marks), "word-counts")
+    n_words, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     below = n_words + 0.5 * (kinds + 1)
-    new = (once + 1) / (n_words + 1)  # chance of a word that training never saw
-    per_count, spelling = (1 - new) / max(n_words, 1), float(np.log10(new))
     common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
     keys, counts = common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    bytes_seen = counts_of(learnt, triples).toPandas()
-    model = ByteModel(bytes_seen["key"].to_numpy(np.int64), bytes_seen["n"].to_numpy(np.int64))
-    fields = (
-        "n_tokens long, n_common long, common_base double, common_score double, n_bytes long, "
-        "rare array<struct<key: long, times: long, spelled: double>>"
-    )
+    fields = "n_tokens long, n_common long, common_base double, n_bytes long, rare array<struct<key: long, times: long>>"
 
     def parts_of(one: bytes | None) -> tuple:
-        marks, first, times = np.unique(_word_marks(one).view(np.int64), return_index=True, return_counts=True)
-        spelled = model.spelled(one)[first] + spelling
+        marks, times = np.unique(_word_marks(one).view(np.int64), return_counts=True)
         at = np.minimum(np.searchsorted(keys, marks), max(len(keys) - 1, 0))
         held = keys[at] == marks if len(keys) else np.zeros(len(marks), bool)
         n, often = counts[at[held]], times[held]
-        share, again = n * per_count + 10 ** spelled[held], often - 1
-        earlier = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again) + 1
-        score = np.log10(share).sum() + np.log10(np.repeat(OWN_WORDS * share, again) + earlier - DISCOUNT).sum()
-        score += np.log10(np.arange(len(times)) * DISCOUNT + OWN_WORDS).sum()
-        score -= np.log10(np.arange(times.sum()) + OWN_WORDS).sum()
-        rare = [
-            {"key": int(k), "times": int(t), "spelled": float(s)}
-            for k, t, s in zip(marks[~held], times[~held], spelled[~held])
-        ]
+        rare = [{"key": int(k), "times": int(t)} for k, t in zip(marks[~held], times[~held])]
         base = (often * np.log10((n + 0.5) / below)).sum()
-        return int(times.sum()), int(often.sum()), float(base), float(score), len(one or b"") + 1, rare
+        return int(times.sum()), int(often.sum()), float(base), len(one or b"") + 1, rare
 
     @F.pandas_udf(fields)
     def scored(texts: pd.Series) -> pd.DataFrame:
-        names = ["n_tokens", "n_common", "common_base", "common_score", "n_bytes", "rare"]
+        names = ["n_tokens", "n_common", "common_base", "n_bytes", "rare"]
         return pd.DataFrame([parts_of(one) for one in texts], columns=names)
 
     parts = stored(docs.select(F.col(id_col).alias("id"), scored(text).alias("s")).select("id", "s.*"), "scores")
     seen, times = F.coalesce("n", F.lit(0)), F.col("times")
-    share = seen * per_count + F.pow(F.lit(10.0), "spelled")
-    again = F.aggregate(  # the second and later times, each likelier than the one before
-        F.when(times > 1, F.sequence(F.lit(1).cast("long"), times - 1)).otherwise(F.array().cast("array<long>")),
-        F.lit(0.0), lambda total, k: total + F.log10(share * OWN_WORDS + k - DISCOUNT),
-    )
     rest = (
         parts.select("id", F.inline("rare"))
         .join(words, "key", "left")
         .groupBy("id")
         .agg(F.sum(times * F.log10((seen + 0.5) / F.lit(below))).alias("rare_base"),
-             F.sum(F.when(seen > 0, F.log10(share)).otherwise(F.col("spelled")) + again).alias("rare_score"),
              F.sum(F.when(seen > 0, times).otherwise(0)).alias("n_rare"))
     )
-    score = F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
-    return parts.join(rest, "id", "left").select(
+    texts = docs.select(F.col(id_col).alias("id"), text, training.alias("training"))
+    scores = text_scores(texts, F.col("training")).withColumnRenamed("id", "scored_id")
+    score = F.col("score")
+    return parts.join(rest, "id", "left").join(scores, F.col("id").eqNullSafe(F.col("scored_id"))).select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(n_words).cast("long").alias("train_tokens"),
         (F.col("common_base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        score.alias("score"), (score / F.col("n_bytes") * F.lit(-1 / np.log10(2).item())).alias("bits_per_byte"),
+        score, (score / F.col("n_bytes") * F.lit(-1 / np.log10(2).item())).alias("bits_per_byte"),
     )

@@ -174,6 +174,16 @@ def test_language_scores(spark, docs, nothing):
     assert language_scores(nothing, F.lit(True)).count() == 0
 
 
+def test_scores_use_long_contexts(spark):
+    """Each letter c to z follows from the five letters before it; the last two say little."""
+    rng = np.random.default_rng(3)
+    stems = [f"{k:05b}".translate({48: "a", 49: "b"}) + chr(99 + int(rng.integers(24))) for k in range(32)]
+    word = lambda: "".join(stems[k] for k in rng.integers(0, 32, 4))
+    table = spark.createDataFrame([(k, " ".join(word() for _ in range(40))) for k in range(160)], "doc_id long, text string")
+    found = language_scores(table, F.col("doc_id") < 150).where("doc_id >= 150").collect()
+    assert len(found) == 10 and all(r["bits_per_byte"] < 1.15 for r in found)
+
+
 def test_url_rules_and_terms(spark):
     urls = ["http://A.Example.org/es/1?q", "x://example.org/fr", "no scheme", None, "http://badexample.org", "http://org/"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
