@@ -17,17 +17,21 @@ from pyspark.sql import functions as F
 
 from tabletrends.llm.words import SPACES, Tokenizer, byte_set, windows
 
-#: (shortest length in bytes, lowest ratio, highest ratio), longest band first.
+#: (shortest length in bytes, lowest ratio, highest ratio), longest band first: the range
+#: of good prose of that length with a margin of some hundredths.
 BANDS = (
-    (16384, 0.15, 0.72),
-    (4096, 0.17, 0.75),
-    (1024, 0.20, 0.85),
-    (256, 0.25, 0.95),
+    (16384, 0.38, 0.52),
+    (8192, 0.39, 0.52),
+    (4096, 0.41, 0.55),
+    (2048, 0.43, 0.59),
+    (1024, 0.45, 0.64),
+    (512, 0.48, 0.73),
+    (256, 0.52, 0.80),
     (0, 0.0, 99.0),
 )
 CHUNK_BYTES = 4096
 #: Share of a document's chunks that may lie outside their band.
-BAD_CHUNKS = 0.5
+BAD_CHUNKS = 0.2
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

@@ -120,6 +120,19 @@ def test_quality_counts():
     assert measure(prose)[-1] and not measure(b"same words again " * 90)[-1]
 
 
+def test_compression_rejects_noise_and_repetition():
+    """Texts made up for the test that the word rules alone would keep."""
+    rng = np.random.default_rng(5)
+    signs = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    noise = lambda n: " ".join("".join(signs[k] for k in rng.integers(0, 62, 5)) for _ in range(n))
+    prose = lambda n: " ".join(long_text(6, n))
+    again = " ".join([prose(1400), *long_text(7, 500), *long_text(7, 500)])
+    for text in (noise(100), noise(250), noise(500), noise(3000), f"{prose(1400)} {noise(1400)}", again):
+        found = measure(text.encode())
+        assert not found[5] and not found[-1]
+    assert all(measure(prose(n).encode())[-1] for n in (100, 250, 500, 3000))
+
+
 def test_quality_column(docs, nothing):
     assert docs.where(quality(F.col("text"))["kept"]).columns == docs.columns
     assert nothing.where(quality(F.col("text"))["kept"]).count() == 0
