@@ -1,8 +1,8 @@
 """URL filters: host and path rules, then a weighted vocabulary of URL terms.
 
-The vocabulary is matched with one Aho-Corasick automaton over the lower-cased
-URL up to its query.  A hit counts only as a whole term: no letter or digit may touch it, so
-"essex" holds no "sex".  One strict term, or several different soft ones, block
+The vocabulary is matched with one Aho-Corasick automaton over the whole
+lower-cased URL, query and fragment included.  A hit counts only as a whole term: no
+letter or digit may touch it, so "essex" holds no "sex".  One strict term, or several different soft ones, block
 the URL.
 """
 
@@ -20,7 +20,7 @@ STRICT = (
     "phishing", "malware", "spam",
 )
 SOFT = (
-    "sex", "sexy", "nude", "adult", "x", "dating", "casino", "poker", "bet", "bets", "betting",
+    "sex", "sexy", "nude", "adult", "dating", "casino", "poker", "bet", "bets", "betting",
     "slots", "jackpot", "win", "pills", "viagra", "cialis", "crack", "serial", "cheap", "free",
     "loan", "payday", "bonus", "ads", "track", "tracker", "popup",
 )
@@ -78,7 +78,7 @@ def url_terms(url: Column, strict=STRICT, soft=SOFT) -> Column:
         automaton = _automaton(strict, soft)
         return pd.DataFrame([count_terms(u, automaton) for u in urls], columns=["n_strict", "n_soft"])
 
-    return counted(F.regexp_extract(url, r"^[^?#]*", 0))
+    return counted(url)
 
 
 def blocked(terms: Column, soft_limit: int = SOFT_LIMIT) -> Column:

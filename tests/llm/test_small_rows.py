@@ -21,7 +21,7 @@ from tabletrends.llm.personal_data import KINDS, best_set, pattern_spans, redact
 from tabletrends.llm.quality import measure, quality
 from tabletrends.llm.tagger import CharTagger
 from tabletrends.llm.toxicity import patterns_in, toxicity_scores
-from tabletrends.llm.url_filter import SOFT, STRICT, _automaton, count_terms, host_and_path, rule_for
+from tabletrends.llm.url_filter import SOFT, STRICT, _automaton, count_terms, host_and_path, rule_for, url_terms
 from tabletrends.llm.weak_quality import quality_scores
 
 SCHEMA = "doc_id long, text string, source string, size string, id string"
@@ -211,6 +211,10 @@ def test_url_rules_and_terms(spark):
     assert count_terms("http://essex.example/free/win-free", automaton) == (0, 2)
     assert count_terms("http://porn.example/", automaton) == (1, 0)
     assert count_terms(None, automaton) == (0, 0)
+    whole = ["http://host.example/search?q=porn", "http://host.example/out?to=casino-bonus", "http://host.example/free#ref=x", None]
+    terms = spark.createDataFrame(list(enumerate(whole)), "page_id long, url string").orderBy("page_id")
+    found = [tuple(r["t"]) for r in terms.select(url_terms(F.col("url")).alias("t")).collect()]
+    assert found == [(1, 0), (0, 2), (0, 1), (0, 0)]
 
 
 def test_weak_quality(spark, docs, nothing):
