@@ -3,7 +3,7 @@
 The patterns find e-mail addresses, IP addresses, card numbers and phone numbers in
 their usual form.  The tagger is a bidirectional LSTM with CRF transitions.  It adds
 the same kinds in forms that no pattern lists, such as a phone number without its
-country code.  It reads overlapping windows wherever a text holds an ``@`` or many
+country code.  It reads overlapping windows wherever a text holds an ``@`` or four
 digits that no pattern explains; every kind has one or the other, so no other place
 can hold one.  Of all spans found in a document's windows, the set without overlaps
 that has the highest total score stays.
@@ -33,6 +33,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WINDOW, STRIDE = 96, 48
 #: Digits of a shorter number are no phone number.
 LEAST_DIGITS = 7
+#: Digits of the shortest value without an ``@``, an IP address such as 8.8.8.8.
+WINDOW_DIGITS = 4
 #: Documents whose text the training windows are cut from, and windows made.
 SAMPLE_DOCUMENTS, EXAMPLES = 500, 2400
 
@@ -172,7 +174,7 @@ def window_starts(text: str, taken: list[Span]) -> list[int]:
     held = np.searchsorted(marks, starts + WINDOW) - np.searchsorted(marks, starts)
     signs = np.array([k for k in marks if text[k] == "@"], int)
     signed = np.searchsorted(signs, starts + WINDOW) > np.searchsorted(signs, starts)
-    return np.unique(starts[signed | (held >= LEAST_DIGITS)]).tolist()
+    return np.unique(starts[signed | (held >= WINDOW_DIGITS)]).tolist()
 
 
 def best_set(found: list[tuple[Span, float]]) -> list[Span]:

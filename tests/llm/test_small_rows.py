@@ -17,7 +17,7 @@ from tabletrends.llm.language_model import language_scores
 from tabletrends.llm.licenses import license_phrases
 from tabletrends.llm.mixing import mixed_documents, mixed_sources
 from tabletrends.llm.near_duplicates import first_of_each_group, near_duplicates
-from tabletrends.llm.personal_data import KINDS, best_set, pattern_spans, redacted
+from tabletrends.llm.personal_data import KINDS, best_set, pattern_spans, redacted, window_starts
 from tabletrends.llm.quality import measure, quality
 from tabletrends.llm.tagger import CharTagger
 from tabletrends.llm.toxicity import patterns_in, toxicity_scores
@@ -197,6 +197,14 @@ def test_scores_use_long_contexts(spark):
     assert len(found) == 10 and all(r["bits_per_byte"] < 1.15 for r in found)
 
 
+def test_short_addresses_are_read():
+    for address in ("10[.]0[.]0[.]5", "8 . 8 . 8 . 8"):  # made up for the test
+        text = f"{'and so on ' * 20}{address}{' and so on' * 20}"
+        at = text.index(address)
+        assert any(s <= at and at + len(address) <= s + 96 for s in window_starts(text, []))
+    assert window_starts("in 123 words", []) == []
+
+
 def test_url_rules_and_terms(spark):
     urls = ["http://A.Example.org/es/1?q", "x://example.org/fr", "no scheme", None, "http://badexample.org", "http://org/"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
