@@ -17,6 +17,7 @@ from tabletrends.llm.native_words import words_of
 from tabletrends.llm.near_duplicates import near_duplicates
 from tabletrends.llm.personal_data import KINDS, personal_data, trained_tagger
 from tabletrends.llm.quality import quality
+from tabletrends.llm.sharding import sharded
 from tabletrends.llm.toxicity import toxicity_scores
 from tabletrends.llm.url_filter import blocked, host_and_path, rule_for, url_terms
 from tabletrends.llm.weak_quality import RULES, good, quality_scores
@@ -145,3 +146,12 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 1
     scores = language_scores(read_table(spark, data_dir, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard of every document, and its place (``slot``) in the shard's file; shards have near-equal bytes."""
+    rows = sharded(read_table(spark, data_dir, "documents"), shards=16)
+    return rows.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), F.col("slot").alias("virtual_slot"),
+    )
