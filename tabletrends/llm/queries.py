@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrends.llm.decontaminate import benchmark_hits
+from tabletrends.llm.hard_negatives import hard_negatives
 from tabletrends.llm.language_model import language_scores
 from tabletrends.llm.licenses import license_phrases
 from tabletrends.llm.mixing import mixed_sources
 from tabletrends.llm.native_words import words_of
 from tabletrends.llm.near_duplicates import near_duplicates
 from tabletrends.llm.personal_data import KINDS, personal_data, trained_tagger
+from tabletrends.llm.phrases import collocations
 from tabletrends.llm.quality import quality
 from tabletrends.llm.sharding import sharded
 from tabletrends.llm.toxicity import toxicity_scores
@@ -155,3 +157,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), F.col("slot").alias("virtual_slot"),
     )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of 2 to 5 words of every language."""
+    return collocations(read_table(spark, data_dir, "documents"), least=100, longest=5, first=2000)
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three hard negatives for every anchor and each of its five positives.
+
+    Every fiftieth id is an anchor.  Every seventh has its label moved to the next class,
+    as label noise that the mining has to live with.
+    """
+    rows = read_table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
