@@ -3,14 +3,18 @@
 Each byte of a text is coded as eight yes/no decisions.  Every decision has a
 Krichevsky-Trofimov estimate in the context of no, one, and up to ``DEPTH`` earlier
 bytes, and context-tree weighting mixes them by how well each predicted the whole
-training text.  All of this depends on counts only: Spark sums the counts and the
-weights of each depth from those of the next deeper one, and the bytes of a text find
-their probability by a join.
+training text.  All of this depends on counts only.  Spark counts every byte with its
+context and deals the counts by the last three bytes, so that a task holds all longer
+contexts of the ones it gets; only sums for contexts of two bytes leave it.
+
+The most frequent bytes in context have their score looked up in every task, as do the
+most frequent words of the baseline; the others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import log, pi
 
 import numpy as np
@@ -23,56 +27,62 @@ from tabletrends.llm.words import SPACES, Tokenizer
 
 #: Earlier bytes that the deepest context holds; with the next byte they fit one long.
 DEPTH = 6
-#: Words whose counts every task holds; counts of all other words are joined.
+#: Earlier bytes by which counts are dealt to tasks; the contexts up to the one before are shared.
+DEALT = 3
+#: Words, and bytes in context, whose counts or scores every task holds; all others are joined.
 COMMON_WORDS = 200_000
+COMMON_BYTES = 4_000_000
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0)
-#: Up to this many bytes in context (some hundred MB) are sent to every executor.
-BROADCAST_BYTES = 10_000_000
 #: Log-probabilities are summed as whole numbers of this size, so that no order matters.
-UNIT = 1e-9
+UNIT = 1e-7
 _FLUSH = 1 << 22
+_CHUNK = 1 << 19
 
 
 def bytes_in_context(text: bytes | None) -> np.ndarray:
-    """Each byte of the text with the ``DEPTH`` before it, as one number, newest byte lowest.
+    """Each byte of the text below the ``DEPTH`` before it, the nearest of them highest, as one number.
 
     Words are lower-cased and end with one space; NUL stands before and after the text.
     """
     spaced = b" ".join([*(text or b"").lower().split(), b"\0"])
     raw = np.frombuffer(bytes(DEPTH) + spaced, np.uint8).astype(np.int64)
     found = np.zeros(len(spaced), np.int64)
-    for k in range(DEPTH + 1):
+    for k in [*range(DEPTH - 1, -1, -1), DEPTH]:
         found = (found << 8) | raw[k : k + len(spaced)]
     return found
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and the sum of each one's counts."""
+def summed(keys: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys and the sums of each one's counts."""
     order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return [keys[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in counts)]
 
 
 def _counted(batches: Iterator[pd.DataFrame], of_text) -> Iterator[pd.DataFrame]:
-    """(key, n) of everything ``of_text`` finds in a task's texts."""
-    waiting, size, totals = [], 0, (np.zeros(0, np.int64), np.zeros(0, np.int64))
-
-    def flushed():
-        keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        return summed(np.r_[totals[0], keys.astype(np.int64)], np.r_[totals[1], counts])
+    """(key, n, n_all) of everything ``of_text`` finds in a task's texts; ``n`` is from training texts."""
+    waiting, size, totals = ([], []), 0, [np.zeros(0, np.int64)] * 3
+
+    def flushed() -> list[np.ndarray]:
+        parts = [totals]
+        for learnt, some in enumerate(waiting):
+            if some:
+                keys, counts = np.unique(np.concatenate(some), return_counts=True)
+                parts.append([keys.astype(np.int64), counts * learnt, counts])
+                some.clear()
+        return summed(*map(np.concatenate, zip(*parts, strict=True)))
 
     for batch in batches:
-        for text in batch["text"]:
-            waiting.append(of_text(text))
-            size += len(waiting[-1])
+        for text, learnt in zip(batch["text"], batch["training"], strict=True):
+            waiting[bool(learnt)].append(found := of_text(text))
+            size += len(found)
             if size >= _FLUSH:
-                totals, waiting, size = flushed(), [], 0
-    if waiting:
-        totals = flushed()
+                totals, size = flushed(), 0
+    totals = flushed()
     for at in range(0, len(totals[0]), 100_000):
-        yield pd.DataFrame({"key": totals[0][at : at + 100_000], "n": totals[1][at : at + 100_000]})
+        yield pd.DataFrame(dict(zip(("key", "n", "n_all"), (c[at : at + 100_000] for c in totals), strict=True)))
 
 
 def _word_marks(text: bytes | None) -> np.ndarray:
@@ -80,9 +90,9 @@ def _word_marks(text: bytes | None) -> np.ndarray:
 
 
 def counts_of(texts: DataFrame, of_text) -> DataFrame:
-    """(key, n) over all rows of a binary ``text`` column, summed per task first."""
-    parts = texts.mapInPandas(lambda batches: _counted(batches, of_text), "key long, n long")
-    return parts.groupBy("key").agg(F.sum("n").alias("n"))
+    """(key, n, n_all) over all rows of binary ``text`` and ``training``, summed per task first."""
+    parts = texts.mapInPandas(lambda batches: _counted(batches, of_text), "key long, n long, n_all long")
+    return parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
 
 
 # --- the byte model ---------------------------------------------------------------------
@@ -97,142 +107,229 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * log(2 * pi) + series - np.log(steps)
 
 
+_small = np.arange(4096)
+_small_logs = {shift: _log_gamma(_small + shift) for shift in (0.5, 1.0)}
+
+
+def _log_gamma_of(counts: np.ndarray, shift: float) -> np.ndarray:
+    """Log of the gamma function of whole numbers and a ``shift`` of 0.5 or 1."""
+    logs = _small_logs[shift][np.minimum(counts, len(_small) - 1)]
+    large = np.flatnonzero(counts >= len(_small))
+    logs[large] = _log_gamma(counts[large] + shift)
+    return logs
+
+
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of so many zeros and ones in any order."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - log(pi)
+    return _log_gamma_of(zeros, 0.5) + _log_gamma_of(ones, 0.5) - _log_gamma_of(zeros + ones, 1.0) - log(pi)
 
 
-def _mixed(zeros: pd.Series, ones: pd.Series, deeper: pd.Series) -> pd.DataFrame:
-    """Log of the weighted probability, and the share of it that needs no longer context.
+@dataclass
+class Level:
+    """One decision in all contexts of one length.
 
-    ``deeper`` is the sum over the contexts one byte longer; the longest have none (null).
+    A node is the context above a byte that holds the bits decided so far, after a leading 1.
+    ``weighted`` is the log-probability of the node's bits, and ``stop`` the share of it
+    that needs no longer context.  ``shorter`` is the place of the node one byte shorter.
     """
-    own, below = log_kt(zeros.to_numpy(float), ones.to_numpy(float)), deeper.to_numpy(float)
-    longest = np.isnan(below)
-    both = np.logaddexp(own, below)
-    return pd.DataFrame({
-        "weighted": np.where(longest, own, both - log(2)), "stop": np.where(longest, 1.0, np.exp(own - both)),
-    })
 
+    nodes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weighted: np.ndarray
+    stop: np.ndarray
+    shorter: np.ndarray | None = None
 
-def _decisions(counts: DataFrame) -> DataFrame:
-    """The eight decisions of each byte: its ``key``, ``n``, ``node`` (context and bits so far) and ``bit``."""
-    rows = counts.select("*", F.explode(F.array(*map(F.lit, range(8)))).alias("k"))
-    node = F.expr("(shiftright(key, 8) * 256) + shiftright((key & 255) + 256, 8 - k)")
-    return rows.select("key", "n", node.alias("node"), F.expr("shiftright(key, 7 - k) & 1").alias("bit"))
+    def above(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes with contexts one byte shorter, their counts and the sum of ``weighted`` below them."""
+        nodes, self.shorter = np.unique((self.nodes >> 16 << 8) | (self.nodes & 255), return_inverse=True)
+        sums = (np.bincount(self.shorter, x, len(nodes)) for x in (self.zeros, self.ones, self.weighted))
+        zeros, ones, deeper = sums
+        return nodes, zeros.astype(np.int64), ones.astype(np.int64), deeper
 
 
-def _shorter(node: Column, depth: int) -> Column:
-    """The same decision in the context of the last ``depth`` bytes."""
-    return node.bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+def mixed(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray) -> Level:
+    """A level whose nodes weigh their own estimate against those of longer contexts."""
+    own = log_kt(zeros, ones)
+    both = np.logaddexp(own, deeper)
+    return Level(nodes, zeros, ones, both - log(2), np.exp(own - both))
 
 
-def byte_scores(counts: DataFrame) -> DataFrame:
-    """(key, score) for every byte in context: its log10 probability in ``UNIT``.
+Chances = tuple[np.ndarray, np.ndarray, np.ndarray]  # of a 1 so far, the weight left, the last estimate
+
+
+def lengthened(level: Level, chances: Chances) -> Chances:
+    """The chances of a level from those of the level with shorter contexts.
 
-    ``counts`` has the distinct keys and how often training has each, which may be 0.
     A context that training never saw leaves the decision to the shorter one.
     """
-    n, bit, zeros, ones = map(F.col, ("n", "bit", "zeros", "ones"))
-    sums = [F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper")]
-    level = _decisions(counts).groupBy("node").agg(
-        F.sum(n * (1 - bit)).alias("zeros"), F.sum(n * bit).alias("ones"), F.lit(None).cast("double").alias("deeper")
-    )
-    mixed, levels = F.pandas_udf(_mixed, "weighted double, stop double"), []
-    for depth in range(DEPTH, -1, -1):
-        if levels:
-            level = levels[-1].groupBy(_shorter(F.col("node"), depth).alias("node")).agg(*sums)
-        level = level.select("node", "zeros", "ones", mixed("zeros", "ones", "deeper").alias("m"))
-        levels.append(stored(level.select("node", "zeros", "ones", "m.*"), "contexts"))
-
-    # From the shortest context on: the chance so far, the weight left, and the last estimate.
-    above = levels[0].sparkSession.range(1, 256).select(
-        F.col("id").alias("above"), F.lit(0.0).alias("chance"), F.lit(1.0).alias("left"), F.lit(0.5).alias("last")
+    chance, left, last = (x[level.shorter] for x in chances)
+    total = level.zeros + level.ones
+    estimate = np.where(total > 0, (level.ones + 0.5) / (total + 1), last)
+    return chance + left * level.stop * estimate, left * (1 - level.stop), estimate
+
+
+def decisions(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[list[Level], np.ndarray, np.ndarray]]:
+    """For each of the eight decisions: levels from the longest context on, and each key's node and bit.
+
+    ``keys`` are sorted and hold all contexts that end in the same ``DEALT`` bytes.
+    """
+    context, symbol = keys >> 8 << 8, keys & 255
+    for k in range(8):
+        nodes, bits = context | (symbol + 256 >> 8 - k), symbol >> 7 - k & 1
+        first = np.r_[True, nodes[1:] != nodes[:-1]]
+        at, starts = np.cumsum(first) - 1, np.flatnonzero(first)
+        zeros, ones = (np.add.reduceat(np.where(bits == b, counts, 0), starts) for b in (0, 1))
+        levels = [Level(nodes[starts], zeros, ones, log_kt(zeros, ones), np.ones(len(starts)))]
+        for _ in range(DEPTH - DEALT):
+            levels.append(mixed(*levels[-1].above()))
+        yield levels, at, bits
+
+
+def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's sorted counts in chunks that never part the contexts with the same ``DEALT`` last bytes."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= _CHUNK:
+            rows = pd.concat(waiting, ignore_index=True)
+            group = rows["key"].to_numpy() >> 8 * (DEPTH + 1 - DEALT)
+            cut = int(np.searchsorted(group, group[-1]))
+            if cut:
+                yield rows[:cut]
+            waiting, size = [rows[cut:]], 0
+    if any(map(len, waiting)):
+        yield pd.concat(waiting, ignore_index=True)
+
+
+def _shared_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in _whole_contexts(batches):
+        for levels, _, _ in decisions(rows["key"].to_numpy(), rows["n"].to_numpy()):
+            yield pd.DataFrame(dict(zip(("node", "zeros", "ones", "deeper"), levels[-1].above(), strict=True)))
+
+
+def shared_chances(sums: pd.DataFrame) -> tuple[np.ndarray, Chances]:
+    """The nodes of the shared contexts that tasks go on from, in order, with their chances."""
+    sums = sums.sort_values("node")
+    levels = [mixed(*(sums[c].to_numpy() for c in ("node", "zeros", "ones", "deeper")))]
+    for _ in range(DEALT - 1):
+        levels.append(mixed(*levels[-1].above()))
+    levels[-1].shorter = np.zeros(len(levels[-1].nodes), int)
+    chances = np.zeros(1), np.ones(1), np.full(1, 0.5)
+    for level in reversed(levels):
+        chances = lengthened(level, chances)
+    return levels[0].nodes, chances
+
+
+def byte_scores(counts: DataFrame) -> DataFrame:
+    """(key, n_all, score) for every byte in context: its log10 probability in ``UNIT``.
+
+    ``counts`` has the distinct keys and how often training has each (``n``), which may be 0.
+    """
+    last_bytes = F.shiftright("key", 8 * (DEPTH + 1 - DEALT))
+    ordered = stored(counts, "byte-counts").repartition(last_bytes).sortWithinPartitions("key")
+    sums = ordered.mapInPandas(_shared_sums, "node long, zeros long, ones long, deeper double")
+    nodes, chances = shared_chances(
+        sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "deeper"))).toPandas()
     )
-    for depth, level in enumerate(reversed(levels)):
-        key = _shorter(F.col("node"), max(depth - 1, 0))
-        total = zeros + ones
-        estimate = F.when(total > 0, (ones + 0.5) / (total + 1)).otherwise(F.col("last"))
-        above = stored(level.withColumn("above", key).join(above, "above").withColumn("estimate", estimate).select(
-            F.col("node").alias("above"),
-            (F.col("chance") + F.col("left") * F.col("stop") * F.col("estimate")).alias("chance"),
-            (F.col("left") * (1 - F.col("stop"))).alias("left"), F.col("estimate").alias("last"),
-        ), "chances")
-    chance = F.when(bit == 1, F.col("chance")).otherwise(1 - F.col("chance"))
-    steps = _decisions(counts).join(above.select(F.col("above").alias("node"), "chance"), "node")
-    return steps.groupBy("key").agg(F.round(F.sum(F.log10(chance)) / UNIT).cast("long").alias("score"))
-
-
-def text_scores(docs: DataFrame, training: Column) -> DataFrame:
-    """(id, score): log10 probability of the texts of each id, learnt where ``training`` holds."""
-    learnt = F.coalesce(training, F.lit(False))
-    seen = counts_of(docs.where(learnt).select("text"), bytes_in_context)
-    others = counts_of(docs.where(~learnt).select("text"), bytes_in_context).withColumn("n", F.lit(0).cast("long"))
-    counts = stored(seen.union(others).groupBy("key").agg(F.sum("n").alias("n")), "byte-counts")
-    scores = stored(byte_scores(counts), "byte-scores")
-
-    @F.pandas_udf("array<long>")
-    def keys(texts: pd.Series) -> pd.Series:
-        return pd.Series([bytes_in_context(text) for text in texts], dtype=object)
-
-    found = docs.select("id", F.explode(keys("text")).alias("key"))
-    few = scores.count() <= BROADCAST_BYTES
-    found = found.join(F.broadcast(scores) if few else scores, "key")
-    return found.groupBy("id").agg((F.sum("score") * UNIT).alias("score"))
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_contexts(batches):
+            total = np.zeros(len(rows))
+            for levels, at, bits in decisions(rows["key"].to_numpy(), rows["n"].to_numpy()):
+                place = np.searchsorted(nodes, levels[-1].above()[0])
+                now = tuple(x[place] for x in chances)
+                for level in reversed(levels):
+                    now = lengthened(level, now)
+                total += np.log10(np.where(bits == 1, now[0][at], 1 - now[0][at]))
+            yield rows[["key", "n_all"]].assign(score=np.round(total / UNIT).astype(np.int64))
+
+    return ordered.mapInPandas(scored, "key long, n_all long, score long")
 
 
 # --- scoring documents --------------------------------------------------------------------
 
 
+class Held:
+    """The most frequent keys with a value each, for look-ups inside tasks."""
+
+    def __init__(self, table: DataFrame, value: str, count: int):
+        some = table.orderBy(F.desc("n_all"), "key").limit(count).select("key", value).toPandas()
+        self.keys, self.values, self.index = some["key"].to_numpy(np.int64), some[value].to_numpy(np.int64), None
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "index": None}
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are held, and the values of these."""
+        if self.index is None:
+            self.index = pd.Index(self.keys)
+        at = self.index.get_indexer(keys) if len(self.keys) else np.full(len(keys), -1)
+        return at >= 0, self.values[at[at >= 0]]
+
+
 def language_scores(
-    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    training: Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    common_words: int = COMMON_WORDS,
+    common_bytes: int = COMMON_BYTES,
 ) -> DataFrame:
     """Per document: id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.
 
     Both models learn from the rows where ``training`` holds.  Tokens are the words
     (A-Z lower-cased) and one end per text; the baseline gives a token seen c times
     among N, of V kinds, the probability (c + 0.5) / (N + 0.5 (V + 1)).  Null and
-    empty texts consist of their end.  Ids should be unique; rows without an id or
-    with a repeated one share the sum of their rare words and of their scores.
+    empty texts consist of their end.  Repeated rows count, and are scored, one by one.
     """
-    text = F.col(text_col).cast("binary").alias("text")
-    words = stored(counts_of(docs.where(training).select(text), _word_marks), "word-counts")
-    n_words, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    texts = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"),
+        F.coalesce(training, F.lit(False)).alias("training"),
+    )
+    learnt = texts.select("text", "training")
+    words = stored(counts_of(learnt, _word_marks), "word-counts")
+    n_words, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     below = n_words + 0.5 * (kinds + 1)
-    common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
-    keys, counts = common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    fields = "n_tokens long, n_common long, common_base double, n_bytes long, rare array<struct<key: long, times: long>>"
-
-    def parts_of(one: bytes | None) -> tuple:
-        marks, times = np.unique(_word_marks(one).view(np.int64), return_counts=True)
-        at = np.minimum(np.searchsorted(keys, marks), max(len(keys) - 1, 0))
-        held = keys[at] == marks if len(keys) else np.zeros(len(marks), bool)
-        n, often = counts[at[held]], times[held]
-        rare = [{"key": int(k), "times": int(t)} for k, t in zip(marks[~held], times[~held])]
-        base = (often * np.log10((n + 0.5) / below)).sum()
-        return int(times.sum()), int(often.sum()), float(base), len(one or b"") + 1, rare
-
-    @F.pandas_udf(fields)
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        names = ["n_tokens", "n_common", "common_base", "n_bytes", "rare"]
-        return pd.DataFrame([parts_of(one) for one in texts], columns=names)
+    scores = stored(byte_scores(counts_of(learnt, bytes_in_context)), "byte-scores")
+    word_counts, byte_table = Held(words, "n", common_words), Held(scores, "score", common_bytes)
 
-    parts = stored(docs.select(F.col(id_col).alias("id"), scored(text).alias("s")).select("id", "s.*"), "scores")
+    def parts_of(text: bytes | None) -> tuple:
+        marks, times = np.unique(_word_marks(text).view(np.int64), return_counts=True)
+        held, n = word_counts.look_up(marks)
+        often = times[held]
+        base = (often * np.log10((n + 0.5) / below)).sum()
+        rare = [{"key": int(k), "times": int(t)} for k, t in zip(marks[~held], times[~held], strict=True)]
+        found = bytes_in_context(text)
+        known, values = byte_table.look_up(found)
+        keys, again = np.unique(found[~known], return_counts=True)
+        rare_bytes = [{"key": int(k), "times": int(t)} for k, t in zip(keys, again, strict=True)]
+        size = len(text or b"") + 1
+        return int(times.sum()), int(often[n > 0].sum()), float(base), size, rare, int(values.sum()), rare_bytes
+
+    names = ["n_tokens", "n_common", "common_base", "n_bytes", "rare", "common_score", "rare_bytes"]
+    some = "array<struct<key: long, times: long>>"
+    kinds_of = ["long", "long", "double", "long", some, "long", some]
+
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in zip(names, kinds_of, strict=True)))
+    def scored(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([parts_of(text) for text in batch], columns=names)
+
+    parts = texts.select("id", F.monotonically_increasing_id().alias("row"), scored("text").alias("s"))
+    parts = stored(parts.select("id", "row", "s.*"), "scores")
     seen, times = F.coalesce("n", F.lit(0)), F.col("times")
-    rest = (
-        parts.select("id", F.inline("rare"))
-        .join(words, "key", "left")
-        .groupBy("id")
-        .agg(F.sum(times * F.log10((seen + 0.5) / F.lit(below))).alias("rare_base"),
-             F.sum(F.when(seen > 0, times).otherwise(0)).alias("n_rare"))
+    rest = parts.select("row", F.inline("rare")).join(words, "key", "left").groupBy("row").agg(
+        F.sum(times * F.log10((seen + 0.5) / F.lit(below))).alias("rare_base"),
+        F.sum(F.when(seen > 0, times).otherwise(0)).alias("n_rare"),
     )
-    texts = docs.select(F.col(id_col).alias("id"), text, training.alias("training"))
-    scores = text_scores(texts, F.col("training")).withColumnRenamed("id", "scored_id")
-    score = F.col("score")
-    return parts.join(rest, "id", "left").join(scores, F.col("id").eqNullSafe(F.col("scored_id"))).select(
+    rare_scores = parts.select("row", F.inline("rare_bytes")).join(scores, "key")
+    rare_scores = rare_scores.groupBy("row").agg(F.sum(times * F.col("score")).alias("rare_score"))
+    score = (F.col("common_score") + F.coalesce("rare_score", F.lit(0))) * UNIT
+    return parts.join(rest, "row", "left").join(rare_scores, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(n_words).cast("long").alias("train_tokens"),
         (F.col("common_base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        score, (score / F.col("n_bytes") * F.lit(-1 / np.log10(2).item())).alias("bits_per_byte"),
+        score.alias("score"), (score / F.col("n_bytes") * F.lit(-1 / np.log10(2).item())).alias("bits_per_byte"),
     )
