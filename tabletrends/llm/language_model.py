@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from math import log, pi
 
 import numpy as np
@@ -31,7 +32,7 @@ DEPTH = 6
 DEALT = 3
 #: Words, and bytes in context, whose counts or scores every task holds; all others are joined.
 COMMON_WORDS = 200_000
-COMMON_BYTES = 4_000_000
+COMMON_BYTES = 2_000_000
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0)
 #: Log-probabilities are summed as whole numbers of this size, so that no order matters.
@@ -251,12 +252,23 @@ def byte_scores(counts: DataFrame) -> DataFrame:
 # --- scoring documents --------------------------------------------------------------------
 
 
+def frequent(table: DataFrame, count: int) -> DataFrame:
+    """The most frequent keys, ``count`` at most: all those from one frequency on.
+
+    Frequencies are grouped into bands, a few hundred at any size, so nothing is sorted.
+    """
+    band = F.floor(F.log2("n_all") * 16)
+    sizes = table.groupBy(band.alias("band")).agg(F.count("*").alias("n")).orderBy(F.desc("band")).collect()
+    fits = [r["band"] for r, total in zip(sizes, accumulate(r["n"] for r in sizes), strict=True) if total <= count]
+    return table.where(band >= fits[-1]) if fits else table.limit(0)
+
+
 class Held:
     """The most frequent keys with a value each, for look-ups inside tasks."""
 
     def __init__(self, table: DataFrame, value: str, count: int):
-        some = table.orderBy(F.desc("n_all"), "key").limit(count).select("key", value).toPandas()
-        self.keys, self.values, self.index = some["key"].to_numpy(np.int64), some[value].to_numpy(np.int64), None
+        some = frequent(table, count).select("key", value).toArrow()
+        self.keys, self.values, self.index = some["key"].to_numpy(), some[value].to_numpy(), None
 
     def __getstate__(self) -> dict:
         return {**vars(self), "index": None}
