@@ -20,6 +20,7 @@ from math import log, pi
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ END = np.uint64(0)
 UNIT = 1e-7
 _FLUSH = 1 << 22
 _CHUNK = 1 << 19
+#: Texts scored together at most; their places fit one byte.
+_TEXTS = 256
 
 
 def bytes_in_context(text: bytes | None) -> np.ndarray:
@@ -267,18 +270,83 @@ class Held:
     """The most frequent keys with a value each, for look-ups inside tasks."""
 
     def __init__(self, table: DataFrame, value: str, count: int):
-        some = frequent(table, count).select("key", value).toArrow()
-        self.keys, self.values, self.index = some["key"].to_numpy(), some[value].to_numpy(), None
-
-    def __getstate__(self) -> dict:
-        return {**vars(self), "index": None}
+        some = frequent(table, count).select("key", value).toArrow().sort_by("key")
+        self.keys, self.values = some["key"].to_numpy(), some[value].to_numpy()
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are held, and the values of these."""
-        if self.index is None:
-            self.index = pd.Index(self.keys)
-        at = self.index.get_indexer(keys) if len(self.keys) else np.full(len(keys), -1)
-        return at >= 0, self.values[at[at >= 0]]
+        """The values of the keys, 0 where none is held, and which keys are held."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        held = self.keys[at] == keys
+        return np.where(held, self.values[at], 0), held
+
+
+def _some_at_once(texts: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
+    """Where each group of up to ``_TEXTS`` texts begins, and its texts; long texts make small groups."""
+    first, size, some = 0, 0, []
+    for k, text in enumerate(texts):
+        some.append(text.as_py())
+        size += len(some[-1] or b"")
+        if len(some) == _TEXTS or size >= _FLUSH:
+            yield first, some
+            first, size, some = k + 1, 0, []
+    if some:
+        yield first, some
+
+
+def _lists(row: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
+    """The values of each row as a list; ``row`` is in ascending order."""
+    ends = np.searchsorted(row, np.arange(rows + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
+
+
+@dataclass
+class HeldScores:
+    """Scores texts by the tables that every task holds, and lists the keys that need a join."""
+
+    word_counts: Held
+    byte_scores: Held
+    below: float  # what the baseline divides by
+
+    def of_words(self, texts: list[bytes | None]) -> list[pa.Array]:
+        """Per text: tokens, known ones and base score of the held ones, and the other words."""
+        marks = [_word_marks(text).view(np.int64) for text in texts]
+        sizes, words, n = np.array([*map(len, marks)]), np.concatenate(marks), len(texts)
+        row = np.repeat(np.arange(n), sizes)
+        seen, held = self.word_counts.look_up(words)
+        base = np.bincount(row[held], np.log10((seen[held] + 0.5) / self.below), n)
+        known = np.bincount(row[held & (seen > 0)], minlength=n)
+        return [pa.array(sizes), pa.array(known), pa.array(base), _lists(row[~held], words[~held], n)]
+
+    def of_bytes(self, texts: list[bytes | None]) -> list[pa.Array]:
+        """Per text: its length, the score of the held bytes in context, and the other ones."""
+        found = [bytes_in_context(text) for text in texts]
+        sizes, n = np.array([*map(len, found)]), len(texts)
+        # Sorted, so that each different key of the group is looked up once.
+        marks = np.concatenate(found).astype(np.uint64) << np.uint64(8) | np.repeat(np.arange(n, dtype=np.uint64), sizes)
+        marks.sort()
+        keys, row = (marks >> np.uint64(8)).view(np.int64), (marks & np.uint64(255)).view(np.int64)
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        times = np.diff(np.r_[first, len(keys)])
+        scores, held = (np.repeat(x, times) for x in self.byte_scores.look_up(keys[first]))
+        score = np.bincount(row, scores, n).astype(np.int64)  # whole numbers far below 2 ** 53
+        row, keys = row[~held], keys[~held]
+        order = np.argsort(row, kind="stable")
+        return [pa.array(sizes), pa.array(score), _lists(row[order], keys[order], n)]
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in _some_at_once(batch.column("text")):
+                columns = [batch.column("id").slice(at, len(texts)), *self.of_words(texts), *self.of_bytes(texts)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", *PARTS])
+
+
+#: What every task finds out about a text by itself.
+PARTS = {
+    "n_tokens": "long", "n_common": "long", "common_base": "double", "rare": "array<long>",
+    "n_bytes": "long", "common_score": "long", "rare_bytes": "array<long>",
+}
 
 
 def language_scores(
@@ -305,38 +373,16 @@ def language_scores(
     n_words, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     below = n_words + 0.5 * (kinds + 1)
     scores = stored(byte_scores(counts_of(learnt, bytes_in_context)), "byte-scores")
-    word_counts, byte_table = Held(words, "n", common_words), Held(scores, "score", common_bytes)
-
-    def parts_of(text: bytes | None) -> tuple:
-        marks, times = np.unique(_word_marks(text).view(np.int64), return_counts=True)
-        held, n = word_counts.look_up(marks)
-        often = times[held]
-        base = (often * np.log10((n + 0.5) / below)).sum()
-        rare = [{"key": int(k), "times": int(t)} for k, t in zip(marks[~held], times[~held], strict=True)]
-        found = bytes_in_context(text)
-        known, values = byte_table.look_up(found)
-        keys, again = np.unique(found[~known], return_counts=True)
-        rare_bytes = [{"key": int(k), "times": int(t)} for k, t in zip(keys, again, strict=True)]
-        size = len(text or b"") + 1
-        return int(times.sum()), int(often[n > 0].sum()), float(base), size, rare, int(values.sum()), rare_bytes
-
-    names = ["n_tokens", "n_common", "common_base", "n_bytes", "rare", "common_score", "rare_bytes"]
-    some = "array<struct<key: long, times: long>>"
-    kinds_of = ["long", "long", "double", "long", some, "long", some]
-
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in zip(names, kinds_of, strict=True)))
-    def scored(batch: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([parts_of(text) for text in batch], columns=names)
-
-    parts = texts.select("id", F.monotonically_increasing_id().alias("row"), scored("text").alias("s"))
-    parts = stored(parts.select("id", "row", "s.*"), "scores")
-    seen, times = F.coalesce("n", F.lit(0)), F.col("times")
-    rest = parts.select("row", F.inline("rare")).join(words, "key", "left").groupBy("row").agg(
-        F.sum(times * F.log10((seen + 0.5) / F.lit(below))).alias("rare_base"),
-        F.sum(F.when(seen > 0, times).otherwise(0)).alias("n_rare"),
+    held = HeldScores(Held(words, "n", common_words), Held(scores, "score", common_bytes), below)
+    id_type = texts.schema["id"].dataType.simpleString()
+    parts = texts.select("id", "text").mapInArrow(held, ", ".join(f"{c} {t}" for c, t in {"id": id_type, **PARTS}.items()))
+    parts = stored(parts.withColumn("row", F.monotonically_increasing_id()), "scores")
+    seen = F.coalesce("n", F.lit(0))
+    rest = parts.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
+        F.sum(F.log10((seen + 0.5) / F.lit(below))).alias("rare_base"), F.count_if(seen > 0).alias("n_rare")
     )
-    rare_scores = parts.select("row", F.inline("rare_bytes")).join(scores, "key")
-    rare_scores = rare_scores.groupBy("row").agg(F.sum(times * F.col("score")).alias("rare_score"))
+    rare_scores = parts.select("row", F.explode("rare_bytes").alias("key")).join(scores, "key")
+    rare_scores = rare_scores.groupBy("row").agg(F.sum("score").alias("rare_score"))
     score = (F.col("common_score") + F.coalesce("rare_score", F.lit(0))) * UNIT
     return parts.join(rest, "row", "left").join(rare_scores, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens",
