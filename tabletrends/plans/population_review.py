@@ -95,6 +95,17 @@ def _apart(a: Column, b: Column, limit: Decimal) -> Column:
     return F.coalesce(F.abs(x - y) * 100 > allowed, F.lit(False))
 
 
+def stands_alone(limit: float):
+    """Whether a value is far from both of its neighbours, while these agree with each other."""
+    percent = Decimal(str(limit))
+
+    def spike(before: Column, value: Column, after: Column) -> Column:
+        agree = before.isNotNull() & after.isNotNull() & ~_apart(before, after, percent)
+        return agree & _apart(before, value, percent) & _apart(value, after, percent)
+
+    return spike
+
+
 def population_jumps(spark: SparkSession, data_dir: str, limit: float = 10) -> DataFrame:
     """Values that break with their series: ``country_code, Year, kind, Population, previous_population``.
 
@@ -120,11 +131,7 @@ def population_jumps(spark: SparkSession, data_dir: str, limit: float = 10) -> D
             at(i - 1)["Population"].alias("previous_population"),
         ))
 
-    def spike(before: Column, value: Column, after: Column) -> Column:
-        agree = before.isNotNull() & after.isNotNull() & ~_apart(before, after, percent)
-        return agree & _apart(before, value, percent) & _apart(value, after, percent)
-
-    series = series.select(KEY, judged("known", "spike", spike).alias("first"))
+    series = series.select(KEY, judged("known", "spike", stands_alone(limit)).alias("first"))
     series = series.withColumn("calm", F.filter("first", lambda p: p["kind"].isNull()))
     shifts = judged("calm", "shift", lambda before, value, after: _apart(before, value, percent))
     found = F.filter(F.concat("first", shifts), lambda p: p["kind"].isNotNull())
@@ -174,16 +181,19 @@ _LEAVES = _APART.format("Population", "Year", "before", "year_before")
 _RETURNS = _APART.format("Population", "Year", "after", "year_after")
 _MOVED = _APART.format("before", "year_before", "after", "year_after")
 
-POPULATION_JUMPS_SQL = _LONG + f""",
+# Values with their neighbours, and whether they are spikes; {} says which values take part.
+_JUDGED = f""",
 near AS (
     SELECT country_code, Year, Population, lag(Population) OVER s AS before, lag(Year) OVER s AS year_before,
            lead(Population) OVER s AS after, lead(Year) OVER s AS year_after
-    FROM long WHERE Population IS NOT NULL WINDOW s AS (PARTITION BY country_code ORDER BY Year)
+    FROM long WHERE {{}} WINDOW s AS (PARTITION BY country_code ORDER BY Year)
 ),
 judged AS (
     SELECT *, coalesce({_LEAVES} AND {_RETURNS} AND NOT {_MOVED}, false) AS spike
     FROM near
-),
+)"""
+
+POPULATION_JUMPS_SQL = _LONG + _JUDGED.format("Population IS NOT NULL") + f""",
 calm AS (
     SELECT country_code, Year, Population, lag(Population) OVER s AS before, lag(Year) OVER s AS year_before
     FROM judged WHERE NOT spike WINDOW s AS (PARTITION BY country_code ORDER BY Year)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tabletrends.functions.columns import col
 from tabletrends.functions.numbers import parse_long_truncating
+from tabletrends.operators.history import add_release, read_history, start_history
 from tabletrends.operators.reshape import matching_columns, year_of
 from tabletrends.operators.series import YEAR_PATTERN, dedupe_series, series_cells
 from tabletrends.operators.setops import (
@@ -188,6 +189,26 @@ def population_release_upsert(
     return read_keyed_table(spark, path).select(KEY, NAME, "Year", "Population")
 
 
+def population_release_history(
+    spark: SparkSession,
+    data_dir: str,
+    releases: tuple[str, ...] = ("population_wide", "population_release"),
+    history: str | None = None,
+) -> DataFrame:
+    """From which to which release each yearly value held: ``country_code, Year, Population,
+    from_release, to_release``.
+
+    ``releases`` names the tables in the order of publication.  They are added one by one
+    to the history at ``history`` (a new folder of this run when not given), which
+    ``operators.history.add_release`` can go on with when a further release is out.
+    """
+    path = history or run_folder(spark, "population_release_history")
+    start_history(spark, path)
+    for number, name in enumerate(releases, 1):
+        add_release(path, _typed_long(read_table(spark, data_dir, name)), number, [KEY, "Year"], "Population")
+    return read_history(spark, path, f"{KEY} string, Year int, Population bigint")
+
+
 # ------------------------------------------------------- DuckDB statements
 
 # Distinct rows of each release and their cells per year.
@@ -282,3 +303,17 @@ POPULATION_RELEASE_UPSERT_SQL = (
     "CASE WHEN u.country_code IS NOT NULL THEN u.Population ELSE t.Population END AS Population "
     "FROM t FULL OUTER JOIN u ON t.country_code = u.country_code AND t.Year = u.Year"
 )
+
+_LONG = """
+    SELECT country_code, CAST(substr(year_column, 2) AS INTEGER) AS Year,
+           TRY_CAST(trunc(TRY_CAST(cell AS DECIMAL(38,18))) AS BIGINT) AS Population
+    FROM (SELECT DISTINCT * FROM {}) UNPIVOT INCLUDE NULLS (cell FOR year_column IN (COLUMNS('^y[0-9]{{4}}$')))
+"""
+
+POPULATION_RELEASE_HISTORY_SQL = f"""
+WITH a AS ({_LONG.format("population_wide")}), b AS ({_LONG.format("population_release")}),
+same AS (SELECT a.* FROM a JOIN b USING (country_code, Year) WHERE a.Population IS NOT DISTINCT FROM b.Population)
+SELECT *, 1 AS from_release, 2 AS to_release FROM same
+UNION ALL SELECT *, 1, 1 FROM a ANTI JOIN same USING (country_code, Year)
+UNION ALL SELECT *, 2, 2 FROM b ANTI JOIN same USING (country_code, Year)
+"""
