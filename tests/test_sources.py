@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tabletrends.operators.upsert import merge_into, read_keyed_table, write_keyed_table
+from tabletrends.plans import communes
 from tabletrends.plans.communes import (
     COMMUNE_COLUMNS,
     commune_code_anomalies,
@@ -143,3 +144,11 @@ def test_commune_code_anomalies_on_made_up_rows(spark, tmp_path):
         ("E", "null_code", 1),
         ("F", "malformed", 1),
     }
+
+
+def test_loading_communes_again_gives_the_same_table(spark, odd, tmp_path):
+    folder = str(tmp_path / "communes")
+    first = sorted(map(tuple, communes.commune_table_load(spark, odd, folder).collect()), key=repr)
+    again = sorted(map(tuple, communes.commune_table_load(spark, odd, folder).collect()), key=repr)
+    assert first == again and first
+    assert set(communes.newest_communes(spark, folder, "quarantine").columns) == {*communes.COMMUNE_COLUMNS, "reason"}
