@@ -37,6 +37,8 @@ LEAST_DIGITS = 7
 WINDOW_DIGITS = 4
 #: Documents whose text the training windows are cut from, and windows made.
 SAMPLE_DOCUMENTS, EXAMPLES = 500, 2400
+#: Characters of each of these texts that the Spark driver gets.
+PIECE = 400
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
@@ -132,12 +134,14 @@ def examples(contexts: list[str], count: int, seed: int = 0) -> tuple[np.ndarray
     return ids, tags
 
 
-def trained_tagger(docs: DataFrame, text_col: str = "text", epochs: int = 4) -> CharTagger:
-    """A tagger fitted to values set into texts of about ``SAMPLE_DOCUMENTS`` documents."""
+def trained_tagger(docs: DataFrame, text_col: str = "text", epochs: int = 12) -> CharTagger:
+    """A tagger fitted to values set into pieces of about ``SAMPLE_DOCUMENTS`` documents."""
     step = max(1, docs.count() // SAMPLE_DOCUMENTS)
     text = F.col(text_col)
     some = docs.where(text.isNotNull() & (F.pmod(F.xxhash64(text), F.lit(step)) == 0))
-    rows = some.select(text.alias("t")).orderBy(F.xxhash64("t")).limit(SAMPLE_DOCUMENTS)
+    spare = F.greatest(F.length(text) - PIECE, F.lit(1))
+    piece = F.substring(text, (F.pmod(F.crc32(text.cast("binary")), spare) + 1).cast("int"), F.lit(PIECE))
+    rows = some.select(piece.alias("t")).orderBy(F.xxhash64("t")).limit(SAMPLE_DOCUMENTS)
     tagger = CharTagger(2 * len(KINDS) + 1)
     tagger.fit(*examples([row["t"] for row in rows.collect()], EXAMPLES), epochs=epochs)
     return tagger

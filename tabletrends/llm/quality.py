@@ -4,7 +4,8 @@ Zstandard reaches a typical ratio (compressed / plain bytes) on prose.  Text
 that compresses much better repeats itself; text that hardly compresses is
 noise such as keys or encoded data.  Both are judged on the whole document and
 on fixed chunks, since a long document can hide a bad half, with limits that
-depend on the length because short texts compress worse.
+depend on the length because short texts compress worse.  Letters that take two bytes,
+such as Greek or Cyrillic ones, are compressed as one, so all alphabets have one band.
 """
 
 from __future__ import annotations
@@ -47,6 +48,18 @@ _symbol = byte_set(SYMBOLS)
 _letter = ~byte_set(SPACES) & ((np.arange(256) & 0xC0) != 0x80)
 
 
+def one_byte_letters(text: bytes) -> bytes:
+    """UTF-8 text with every two-byte character as a single byte, which keeps an alphabet's letters apart."""
+    if text.isascii():
+        return text
+    raw = np.frombuffer(text, np.uint8)
+    leads = np.flatnonzero((raw >= 0xC0) & (raw < 0xE0))
+    out, keep = raw.copy(), np.ones(len(raw), bool)
+    out[leads + 1] = 0x80 | (raw[leads] & 1) << 6 | raw[leads + 1] & 0x3F
+    keep[leads] = False
+    return out[keep].tobytes()
+
+
 def outside_band(ratio: float, length: int, bands=BANDS) -> bool:
     """Whether text of this length compresses too well or too badly."""
     low, high = next((low, high) for least, low, high in bands if length >= least)
@@ -79,11 +92,12 @@ def measure(text: bytes | None, compress=None, bands=BANDS) -> tuple:
     hashes = _tokenizer.hashes(text)
     n_words, repeated = len(hashes), repeated_words(hashes)
     failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
-    ratio = len(compress(text)) / len(text) if text else 0.0
-    chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES)]
+    letters = one_byte_letters(text)
+    ratio = len(compress(letters)) / len(letters) if letters else 0.0
+    chunks = [letters[at : at + CHUNK_BYTES] for at in range(0, len(letters), CHUNK_BYTES)]
     bad = sum(outside_band(len(compress(c)) / len(c), len(c), bands) for c in chunks)
     bad_share = bad / len(chunks) if chunks else 0.0
-    kept = not failed and not outside_band(ratio, len(text), bands) and bad_share <= BAD_CHUNKS
+    kept = not failed and not outside_band(ratio, len(letters), bands) and bad_share <= BAD_CHUNKS
     return (
         n_words, int(np.count_nonzero(_letter[raw])), int(np.count_nonzero(_symbol[raw])),
         duplicate_lines(text), repeated, failed, ratio, bad_share, kept,

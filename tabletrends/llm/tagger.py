@@ -105,7 +105,7 @@ class CharTagger:
         slopes["output"] = np.einsum("dtnh,dtnk->dhk", outs, by_side)
         d_outs = by_side @ self.p["output"].transpose(0, 2, 1)[:, None]
         d_h = d_c = np.zeros_like(outs[:, 0])
-        side = np.arange(2)[:, None]
+        steps_back = np.empty((*outs.shape[:3], 4 * self.hidden), np.float32)
         for t in range(ids.shape[1] - 1, -1, -1):
             take, keep, show, new, before, shown, h_before = steps[t]
             d_h = d_h + d_outs[:, t]
@@ -114,9 +114,12 @@ class CharTagger:
                 d_c * new * take * (1 - take), d_c * before * keep * (1 - keep),
                 d_h * shown * show * (1 - show), d_c * take * (1 - new * new),
             ], axis=-1)
-            np.add.at(slopes["inputs"], (side, both[:, :, t]), d_z)
+            steps_back[:, t] = d_z
             slopes["recurrent"] += h_before.transpose(0, 2, 1) @ d_z
             d_h, d_c = d_z @ self.p["recurrent"].transpose(0, 2, 1), d_c * keep
+        at_steps = both.transpose(0, 2, 1).reshape(2, 1, -1)
+        which = (at_steps == np.arange(N_CHARS)[:, None]).astype(np.float32)
+        slopes["inputs"] = which @ steps_back.reshape(2, -1, 4 * self.hidden)
         return slopes
 
     def fit(self, ids: np.ndarray, tags: np.ndarray, epochs: int = 8, batch: int = 128, rate: float = 0.02) -> None:
@@ -134,4 +137,4 @@ class CharTagger:
                     mean[name] = 0.9 * mean[name] + 0.1 * slope
                     spread[name] = 0.99 * spread[name] + 0.01 * slope * slope
                     change = mean[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-6)
-                    self.p[name] = (self.p[name] - rate * 0.8**epoch * change).astype(np.float32)
+                    self.p[name] = (self.p[name] - rate * (1 - epoch / epochs) * change).astype(np.float32)

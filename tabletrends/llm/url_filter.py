@@ -2,12 +2,16 @@
 
 The vocabulary is matched with one Aho-Corasick automaton over the whole
 lower-cased URL, query and fragment included.  A hit counts only as a whole term: no
-letter or digit may touch it, so "essex" holds no "sex".  One strict term, or several different soft ones, block
-the URL.
+letter or digit may touch it, so "essex" holds no "sex".  Escapes such as ``%20`` are
+decoded first, however often they were encoded.  One strict term, or several different
+soft ones, block the URL.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column
@@ -17,12 +21,13 @@ from tabletrends.llm.native_words import lower_ascii
 
 STRICT = (
     "porn", "porno", "xxx", "hentai", "camgirls", "escorts", "warez", "keygen", "torrents",
-    "phishing", "malware", "spam",
+    "phishing", "malware", "spam", "pornografia", "pornographie", "pornos",
 )
 SOFT = (
     "sex", "sexy", "nude", "adult", "dating", "casino", "poker", "bet", "bets", "betting",
     "slots", "jackpot", "win", "pills", "viagra", "cialis", "crack", "serial", "cheap", "free",
     "loan", "payday", "bonus", "ads", "track", "tracker", "popup",
+    "sexo", "apuestas", "gratis", "tragaperras", "sexe", "gratuit", "jeux", "wetten", "kostenlos", "gewinn", "kredit",
 )
 #: Different soft terms that block a URL.
 SOFT_LIMIT = 2
@@ -59,9 +64,13 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Au
     return automaton
 
 
+#: The percent sign of an escape that was itself encoded, once or more.
+_ENCODED_AGAIN = re.compile("%(?:25)+(?=[0-9A-Fa-f]{2})")
+
+
 def count_terms(url: str | None, automaton: ahocorasick.Automaton) -> tuple[int, int]:
     """Different strict and soft terms that stand in the URL as whole words."""
-    text, found = (url or "").lower(), set()
+    text, found = unquote(_ENCODED_AGAIN.sub("%", url or "")).lower(), set()
     for last, (term, weight) in automaton.iter(text):
         before, after = text[: last + 1 - len(term)][-1:], text[last + 1 : last + 2]
         if not before.isalnum() and not after.isalnum():

@@ -17,8 +17,8 @@ from tabletrends.llm.language_model import language_scores
 from tabletrends.llm.licenses import license_phrases
 from tabletrends.llm.mixing import mixed_documents, mixed_sources
 from tabletrends.llm.near_duplicates import first_of_each_group, near_duplicates
-from tabletrends.llm.personal_data import KINDS, best_set, pattern_spans, redacted, window_starts
-from tabletrends.llm.quality import measure, quality
+from tabletrends.llm.personal_data import KINDS, best_set, pattern_spans, redacted, tagged_spans, trained_tagger, window_starts
+from tabletrends.llm.quality import measure, one_byte_letters, quality
 from tabletrends.llm.tagger import CharTagger
 from tabletrends.llm.toxicity import patterns_in, toxicity_scores
 from tabletrends.llm.url_filter import SOFT, STRICT, _automaton, count_terms, host_and_path, rule_for, url_terms
@@ -133,6 +133,16 @@ def test_compression_rejects_noise_and_repetition():
     assert all(measure(prose(n).encode())[-1] for n in (100, 250, 500, 3000))
 
 
+def test_good_text_is_kept_in_other_alphabets():
+    """Prose made up for the test, with its letters swapped for those of other alphabets."""
+    for first in "аα":
+        swap = {97 + k: chr(ord(first) + k) for k in range(26)}
+        for n in (100, 250, 500, 3000):
+            assert measure(" ".join(long_text(6, n)).translate(swap).encode())[-1]
+        assert not measure(("same words again " * 90).translate(swap).encode())[-1]
+    assert one_byte_letters("aé日".encode()) == b"a\xe9" + "日".encode()
+
+
 def test_quality_column(docs, nothing):
     assert docs.where(quality(F.col("text"))["kept"]).columns == docs.columns
     assert nothing.where(quality(F.col("text"))["kept"]).count() == 0
@@ -197,6 +207,29 @@ def test_scores_use_long_contexts(spark):
     assert len(found) == 10 and all(r["bits_per_byte"] < 1.15 for r in found)
 
 
+def test_trained_tagger_finds_new_values(spark):
+    """Values made up for the test, in notations that no fixed pattern lists."""
+    texts = [" ".join(long_text(seed, 90)) for seed in range(60)]
+    tagger = trained_tagger(spark.createDataFrame([(t,) for t in texts], "text string"))
+    values = [
+        (3, "555-010-9999"), (3, "(212) 555-0147"), (3, "0301/5550123"), (0, "bob3 @ example.com"), (0, "ann_lee[@]mail.org"),
+        (1, "10[.]20[.]130[.]5"), (1, "192 . 168 . 20 . 7"), (2, "4111.1111.1111.1111"), (3, "415.555.0163"), (0, "kim.fox(@)site.com"),
+    ]
+    others = ["2024-05-17 10:22:31", "$1299.95", "version 4.12.2031", "120,450,300", "0.120934857123"]
+    rng, found, total = np.random.default_rng(1), 0, 0
+    for _ in range(12):
+        around = " ".join(long_text(int(rng.integers(1000, 2000)), 60))
+        at = int(rng.integers(100, 200))
+        place = lambda value: f"{around[:at]} {value} {around[at:]}"
+        whole = [place(value) for _, value in values]
+        spans = tagged_spans(whole, [pattern_spans(text) for text in whole], tagger)
+        found += sum((at + 1, kind, at + 1 + len(value)) in some for (kind, value), some in zip(values, spans, strict=True))
+        total += len(values)
+        whole = [place(value) for value in others]
+        assert not any(tagged_spans(whole, [pattern_spans(text) for text in whole], tagger))
+    assert found >= 0.7 * total
+
+
 def test_short_addresses_are_read():
     for address in ("10[.]0[.]0[.]5", "8 . 8 . 8 . 8"):  # made up for the test
         text = f"{'and so on ' * 20}{address}{' and so on' * 20}"
@@ -219,6 +252,8 @@ def test_url_rules_and_terms(spark):
     assert count_terms("http://essex.example/free/win-free", automaton) == (0, 2)
     assert count_terms("http://porn.example/", automaton) == (1, 0)
     assert count_terms(None, automaton) == (0, 0)
+    encoded = {"?q=free%20casino%20bonus": (0, 3), "?q=free+casino+bonus": (0, 3), "?to=%2Fporn.example": (1, 0), "?to=%25252Fporn": (1, 0)}
+    assert {end: count_terms(f"http://host.example/{end}", automaton) for end in encoded} == encoded
     whole = ["http://host.example/search?q=porn", "http://host.example/out?to=casino-bonus", "http://host.example/free#ref=x", None]
     terms = spark.createDataFrame(list(enumerate(whole)), "page_id long, url string").orderBy("page_id")
     found = [tuple(r["t"]) for r in terms.select(url_terms(F.col("url")).alias("t")).collect()]
