@@ -97,6 +97,24 @@ def test_license_phrases(spark, nothing):
     assert license_phrases(nothing).count() == 0
 
 
+def test_changed_license_texts(spark):
+    """License notices with some words changed, and prose made up from the same words."""
+    mit = (
+        "Permission is hereby granted, free of charge, to anyone obtaining a copy of this program and associated "
+        "documentation files (the Software), to deal in the Software without limitation"
+    )
+    bsd = (
+        "Redistribution and usage in source and binary forms, with or without changes, are permitted provided that "
+        "the following conditions are met:"
+    )
+    prose = " ".join(sorted(f"{mit} {bsd}".split(), key=lambda word: word[::-1]))
+    keyless = mit.replace("free of charge", "at no cost")
+    long = f"{'word ' * 30_000}{mit} {'word ' * 30_000}"
+    table = spark.createDataFrame(list(enumerate([mit, bsd, prose, keyless, long])), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in license_phrases(table).collect()}
+    assert found == {0: ["mit"], 1: ["bsd"], 2: [], 3: [], 4: ["mit"]}
+
+
 def test_mix_meets_targets(spark, docs, nothing):
     rows = [(k, "w " * (k % 9 + 1), "abc"[k % 3] if k % 7 else None) for k in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
