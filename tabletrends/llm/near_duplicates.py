@@ -15,6 +15,12 @@ Large groups of alike texts never become all their pairs.  Equal sets are one
 text.  Then every text is compared with the smallest id under each of its keys
 only, and the confirmed links form components; pairs are looked up one by one
 only between texts that are still in different components.
+
+Texts that share a page template, but are not near-duplicates, can crowd one key.
+There a pair is looked up only if it also shares a rare shingle.  Rank the members
+of every set from rare to common in one order: two sets that are alike enough then
+meet in the first few members of the smaller one and some more of the larger one,
+so no link is lost, and the template's own shingles come last.
 """
 
 from __future__ import annotations
@@ -37,6 +43,10 @@ CHUNKS, VALUES, BITS = 8, 5, 12
 #: has 48 on average with a standard deviation of 16, unrelated texts have 240.
 MAX_DISTANCE = 115
 PARITY_BITS = 1024
+#: Unconnected partners per text above which the texts under a key count as crowded.
+CROWD = 16
+#: Shingles are ranked by the number of texts in their hash bucket, a table of fixed size.
+RANK_BITS = 18
 
 _seeds = np.random.default_rng(11).integers(1, 1 << 63, (2, CHUNKS * VALUES), dtype=np.uint64)
 _shifts = np.arange(VALUES, dtype=np.uint64) * np.uint64(BITS)
@@ -109,12 +119,73 @@ def differing_bits(x: Column, y: Column, length: int) -> Column:
     return reduce(add, [F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(length)])
 
 
-def promising(x: str, y: str, percent: int) -> Column:
-    """Whether the rows aliased x and y may share ``percent`` of their union."""
-    both = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
-    only_one = differing_bits(F.col(f"{x}.parity"), F.col(f"{y}.parity"), PARITY_BITS // 64)
-    far = differing_bits(F.col(f"{x}.signature"), F.col(f"{y}.signature"), CHUNKS)
-    return ((100 + percent) * only_one <= (100 - percent) * both) & (far <= MAX_DISTANCE)
+def promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may share ``percent`` of their union, judged by their sketches."""
+    x, y = F.col("x.parity"), F.col("y.parity")
+    both = F.col("x.n_shingles") + F.col("y.n_shingles")
+    only_one = differing_bits(x, y, PARITY_BITS // 64)
+    far = differing_bits(F.col("x.signature"), F.col("y.signature"), CHUNKS)
+    return (
+        pairs.join(sketches.alias("y"), F.col("b") == F.col("y.first"))
+        .join(sketches.alias("x"), F.col("a") == F.col("x.first"))
+        .where(((100 + percent) * only_one <= (100 - percent) * both) & (far <= MAX_DISTANCE))
+        .select("a", "b")
+    )
+
+
+def rare_shingles(text: Column, size: int, percent: int, texts_in_bucket: np.ndarray) -> Column:
+    """The rarest members of a set: ``few`` to find it by, ``more`` to find smaller sets with.
+
+    Of two sets that share ``percent`` of their union, the smaller one has one of its
+    few among the more of the larger one.  Members that no other text has are left out.
+    """
+
+    @F.pandas_udf("few array<long>, more array<long>")
+    def rarest(texts: pd.Series) -> pd.DataFrame:
+        tokenizer, rows = Tokenizer(SPACES, lower=True), []
+        for text in texts:
+            members = shingles(text, size, tokenizer)
+            n = len(members)
+            counts = texts_in_bucket[members >> np.uint64(64 - RANK_BITS)]
+            order = np.argsort(counts, kind="stable")
+            ranked, shared = members[order].view(np.int64), counts[order] > 1
+            few = n + 1 - -(-2 * percent * n // (100 + percent))
+            more = n + 1 - -(-percent * n // 100)
+            rows.append([ranked[:k][shared[:k]] for k in (few, more)])
+        return pd.DataFrame(rows, columns=["few", "more"])
+
+    return rarest(text.cast("binary"))
+
+
+def across(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ids that share a mark but no component.
+
+    Components meet first and their members after that, so the texts of one large
+    component are never paired with each other.
+    """
+    ours = x.select("mark", F.col("component").alias("ours")).distinct()
+    theirs = y.select("mark", F.col("component").alias("theirs")).distinct()
+    met = ours.join(theirs, "mark").where("ours <> theirs")
+    pairs = met.join(x.toDF("mark", "one", "ours"), ["mark", "ours"]).join(
+        y.toDF("mark", "other", "theirs"), ["mark", "theirs"]
+    )
+    return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+
+
+def crowded_pairs(crowd: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) among the (first, component) of ``crowd`` that share a rare shingle."""
+    crowd = stored(crowd, "crowd")
+    wanted = with_ids(texts, crowd.select(F.col("first").alias("id")), "id")
+    members = wanted.select(F.explode(shingle_set(F.col("text"), size)).alias("member"))
+    found = members.groupBy(F.shiftrightunsigned("member", 64 - RANK_BITS).alias("bucket")).count().toPandas()
+    counts = np.zeros(1 << RANK_BITS, np.int64)
+    counts[found["bucket"].to_numpy(np.int64)] = found["count"].to_numpy(np.int64)
+    rare = wanted.select(F.col("id").alias("first"), rare_shingles(F.col("text"), size, percent, counts).alias("r"))
+    rare = stored(rare.join(crowd, "first").select("first", "component", "r.*"), "rare-shingles")
+    few, more = (
+        rare.select(F.explode(name).alias("mark"), "first", "component").distinct() for name in ("few", "more")
+    )
+    return across(few, more)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -173,39 +244,31 @@ def near_duplicates(
         .select("a", F.col("first").alias("b"))
         .distinct()
     )
-    stars = (
-        stars.join(distinct.alias("y"), F.col("b") == F.col("y.first"))
-        .join(distinct.alias("x"), F.col("a") == F.col("x.first"))
-        .where(promising("x", "y", percent))
-        .select("a", "b")
-    )
-    links = stored(confirmed(stars, texts, size, percent), "star-links")
+    links = stored(confirmed(promising(stars, distinct, percent), texts, size, percent), "star-links")
 
     # All pairs that share a key and are not connected yet.
     known = components(links, "a", "b")
     placed = distinct.join(known.toDF("first", "component"), "first", "left").select(
-        "first", "n_shingles", "signature", "parity", F.coalesce("component", "first").alias("component")
+        F.explode(lookup_keys(F.col("signature"))).alias("mark"),
+        "first",
+        F.coalesce("component", "first").alias("component"),
     )
-    placed = stored(placed, "placed")
-    keys = placed.select(F.explode(lookup_keys(F.col("signature"))).alias("key"), "first", "component")
     split = (
-        keys.groupBy("key")
+        placed.groupBy("mark")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high")
-        .select("key")
-    )
-    open_keys = keys.join(split, "key", "left_semi").join(placed.drop("component"), "first")
-    x, y = open_keys.alias("x"), open_keys.alias("y")
-    rest = (
-        x.join(
-            y,
-            (F.col("x.key") == F.col("y.key"))
-            & (F.col("x.component") < F.col("y.component"))
-            & promising("x", "y", percent),
-        )
-        .select(F.col("x.first").alias("a"), F.col("y.first").alias("b"))
-        .distinct()
+        .select("mark")
     )
+    unsettled = stored(placed.join(split, "mark", "left_semi"), "open-keys")
+    n, alike = F.sum("n").cast("double"), F.sum(F.col("n").cast("double") ** 2)
+    sizes = unsettled.groupBy("mark", "component").agg(F.count("*").alias("n")).groupBy("mark")
+    crowds = stored(sizes.agg((n * n - alike > 2 * CROWD * n).alias("crowded")), "crowds")
+    calm = unsettled.join(crowds.where("not crowded"), "mark", "left_semi")
+    rest = across(calm, calm)
+    if not crowds.where("crowded").isEmpty():
+        crowd = unsettled.join(crowds.where("crowded"), "mark", "left_semi").select("first", "component").distinct()
+        rest = rest.union(crowded_pairs(crowd, texts, size, percent))
+    rest = promising(rest.distinct(), distinct, percent)
     links = links.union(confirmed(rest, texts, size, percent))
     final = distinct.select("first", *same).join(
         components(links, "a", "b").toDF("first", "component"), "first", "left"
@@ -216,10 +279,18 @@ def near_duplicates(
     )
 
 
-def first_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: its smallest id."""
-    groups = near_duplicates(docs, **options)
-    key = options.get("id_col", "doc_id")
-    return with_ids(
-        docs, stored(groups.where(F.col(key) != F.col("component_id")), "copies"), key, "left_anti"
-    )
+def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: its smallest id.
+
+    Rows that repeat both id and text, a missing id included, stay once.
+    """
+    groups = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
+    of_id = groups.groupBy(id_col).agg(F.max("component_id").alias("kept"), F.count("*").alias("rows"))
+    found = stored(of_id.where((F.col(id_col) != F.col("kept")) | (F.col("rows") > 1)), "copies")
+    kept = with_ids(docs, found.where(F.col(id_col) != F.col("kept")), id_col, "left_anti")
+    repeated = found.where("rows > 1")
+    if repeated.isEmpty():
+        return kept
+    twice = with_ids(kept, repeated, id_col).union(kept.where(F.col(id_col).isNull()))
+    once = with_ids(kept, repeated, id_col, "left_anti").where(F.col(id_col).isNotNull())
+    return once.union(twice.dropDuplicates([id_col, text_col]))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import tabletrends.llm.near_duplicates as near_duplicates_module
 from tabletrends.llm.decontaminate import benchmark_hits, without_benchmark
 from tabletrends.llm.language_model import language_scores
 from tabletrends.llm.licenses import license_phrases
@@ -74,6 +75,48 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3, 5, 7, 9, 10]
 
 
+def test_rows_loaded_twice_stay_once(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (None, "four five"), (None, "four five"), (None, None), (2, "six")]
+    kept = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"), size=2)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({*rows}, key=str)
+
+
+def templated(count: int, shared: int = 110, own: int = 20) -> list[str]:
+    """Made-up pages: one template around words of their own; every tenth has a near copy."""
+    template, pages = long_text(5, shared), []
+    for k in range(count):
+        if k % 10:
+            pages.append(" ".join([*template[:60], *long_text(1000 + k, own), *template[60:]]))
+        else:
+            pages.append(pages[k // 2] + " more" if k else " ".join(template[:50] + long_text(999, 60)))
+    return pages
+
+
+def test_links_among_pages_of_one_template(spark, monkeypatch):
+    """Crowded keys: all links are found, and few pairs are compared."""
+    pages = templated(400)
+    sets = [set(zip(words, words[1:], strict=False)) for words in map(str.split, pages)]
+    group = list(range(len(pages)))
+    for a, b in combinations(group[:], 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert len({*group}) > 300
+
+    pairs, real = [], near_duplicates_module.crowded_pairs
+
+    def counted(*args):
+        found = real(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates_module, "crowded_pairs", counted)
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, size=2).collect()}
+    assert found == dict(enumerate(group))
+    assert pairs and pairs[0] < 10 * len(pages)
+
+
 def test_benchmark_passages(spark, docs, nothing):
     second = long_text(2)
     items = spark.createDataFrame(
