@@ -72,8 +72,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         ))
 
     everything = F.array_sort(F.concat("fixed", "added"))
+    found_kinds = F.transform(everything, lambda s: s["kind"])
     counts = [
-        F.size(F.filter(everything, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        (F.size(found_kinds) - F.size(F.array_remove(found_kinds, k))).cast("long").alias(f"n_{kind}")
         for k, kind in enumerate(KINDS)
     ]
     return found.select(
