@@ -5,10 +5,15 @@ ones.  Two texts that share 10 consecutive words share all hashes inside them, a
 so a fingerprint.  Joining the fingerprints of documents and benchmark items leaves
 the few documents that may hold a benchmark passage; there the hits are extended to
 the full windows and every covered word is marked.
+
+A passage that many items quote is found once at each of its places.  The items are
+added once per document, and windows quoted by the same items count as one for that.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,24 +26,21 @@ HASH_WORDS, NEIGHBOURS = 5, 6
 WINDOW = HASH_WORDS + NEIGHBOURS - 1
 
 
-def fingerprints(words: Column) -> Column:
-    """The smallest hash of ``HASH_WORDS`` words among each ``NEIGHBOURS`` in a row."""
-    hashes = F.col("hashes")
-    return F.array_distinct(F.transform(
+def fingerprints(hashes: Column) -> Column:
+    """The smallest of each ``NEIGHBOURS`` hashes in a row."""
+    return F.transform(
         hashes, lambda one, at: F.least(one, *(F.get(hashes, at + k) for k in range(1, NEIGHBOURS)))
-    ))
+    )
 
 
 def _marks(texts: DataFrame, short: list[int]) -> DataFrame:
-    """(id, mark): what a text must share with another one to share a window."""
-    winnowed = texts.select("id", "words", runs(F.col("words"), HASH_WORDS).alias("hashes")).select(
-        "id", F.explode(fingerprints(F.col("words"))).alias("mark")
-    )
-    for length in short:  # items shorter than a window: all their runs
-        winnowed = winnowed.union(
-            texts.select("id", F.explode(F.array_distinct(runs(F.col("words"), length))).alias("mark"))
-        )
-    return winnowed
+    """(id, mark): what a text must share with another one to share a window.
+
+    Items shorter than a window are found by all runs of their length.
+    """
+    hashed = texts.select("id", "words", runs(F.col("words"), HASH_WORDS).alias("hashes"))
+    marks = F.concat(fingerprints(F.col("hashes")), *(runs(F.col("words"), n) for n in short))
+    return hashed.select("id", F.explode(F.array_distinct(marks)).alias("mark"))
 
 
 def _windows(texts: DataFrame, length: int) -> DataFrame:
@@ -70,23 +72,28 @@ def benchmark_hits(
     suspects = stored(_marks(texts, short).join(wanted, "mark", "left_semi").select("id").distinct(), "suspects")
 
     near = with_ids(docs.select(F.col(id_col).alias("id"), text_col), suspects, "id").select("id", words)
-    hits = None
-    for n in lengths:
-        passages = _windows(tests.where(length == n), n).select(F.col("id").alias("item"), "window").distinct()
-        found = _windows(near, n).join(passages, "window").select("id", "start", "length", "item")
-        hits = found if hits is None else hits.union(found)
-    if hits is None:  # an empty benchmark
+    if not lengths:  # an empty benchmark
         return docs.select(
             F.col(id_col), F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items")
         ).limit(0)
-    hits = stored(hits, "hits")
+    passages = reduce(DataFrame.union, [_windows(tests.where(length == n), n) for n in lengths])
+    passages = stored(passages.select("window", F.col("id").alias("item")).distinct(), "passages")
+    quoted_by = [F.bit_xor(F.xxhash64("item", F.lit(k))).alias(f"items_{k}") for k in range(2)]
+    windows = passages.groupBy("window").agg(F.count("*").alias("n_items"), *quoted_by)
+    same = ["n_items", "items_0", "items_1"]
+    windows = windows.join(windows.groupBy(same).agg(F.min("window").alias("first")), same).select("window", "first")
+    places = reduce(DataFrame.union, [_windows(near, n) for n in lengths])
+    hits = stored(places.join(windows, "window").select("id", "start", "length", "first"), "hits")
 
     spans = hits.groupBy("id", "start").agg((F.col("start") + F.max("length")).alias("end"))
     earlier = Window.partitionBy("id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new = F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     covered = spans.select("id", F.greatest(new, F.lit(0)).alias("new")).groupBy("id").agg(F.sum("new").alias("n_hit"))
     of_items = (
-        hits.select("id", F.col("item").cast("string").alias("item"))
+        hits.select("id", F.col("first").alias("window"))
+        .distinct()
+        .join(passages, "window")
+        .select("id", F.col("item").cast("string").alias("item"))
         .distinct()
         .groupBy("id")
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
