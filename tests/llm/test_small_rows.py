@@ -117,6 +117,23 @@ def test_links_among_pages_of_one_template(spark, monkeypatch):
     assert pairs and pairs[0] < 10 * len(pages)
 
 
+def test_rare_shingles_miss_no_link(spark):
+    """Unconnected texts of one template: every pair that is alike enough shares a rare shingle."""
+    template, pages = long_text(5, 80), []
+    for k in range(60):
+        own = long_text(2000 + k // 4, 30)
+        pages.append(" ".join([*template[: 80 - 3 * (k % 4)], *own[: 30 - k % 3], *long_text(3000 + k, k % 5)]))
+    sets = [set(zip(words, words[1:], strict=False)) for words in map(str.split, pages)]
+    linked = {
+        (a, b) for a, b in combinations(range(60), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    texts = spark.createDataFrame(list(enumerate(pages)), "id long, text string")
+    crowd = texts.select(F.col("id").alias("first"), F.col("id").alias("component"))
+    found = {tuple(r) for r in near_duplicates_module.crowded_pairs(crowd, texts, 2, 80).collect()}
+    assert linked and linked <= found
+    assert len(found) < 60 * 59 / 4
+
+
 def test_benchmark_passages(spark, docs, nothing):
     second = long_text(2)
     items = spark.createDataFrame(
