@@ -1,122 +1,2 @@
 """DataFrame operators: reshape, series, records, text, aggregates, set
 operations, regression, sketches and keyed upserts."""
-
-from tabletrends.operators.aggregate import (
-    count_by,
-    first_keys,
-    global_rank,
-    having_above,
-    preview,
-    row_count,
-    sort_by_count,
-)
-from tabletrends.operators.records import (
-    bad_records,
-    drop_null_keys,
-    filter_equals,
-    flag_above,
-    good_records,
-    parse_records,
-    register_is_adult,
-    register_scalar,
-    shift,
-    with_udf,
-)
-from tabletrends.operators.regression import (
-    assemble,
-    coefficients,
-    features_as_array,
-    fit_by_key,
-    fit_pooled,
-    forecast,
-    pooled_line,
-    training_rmse,
-)
-from tabletrends.operators.reshape import (
-    matching_columns,
-    prefix_columns,
-    project,
-    select_matching,
-    unpivot_columns,
-    unpivot_years,
-)
-from tabletrends.operators.series import (
-    cast_columns,
-    change,
-    dedupe_series,
-    fill_numeric,
-    percent_change,
-    series_cells,
-    with_previous,
-    year_over_year,
-)
-from tabletrends.operators.setops import (
-    compare_tables,
-    difference,
-    symmetric_difference,
-    union_all,
-)
-from tabletrends.operators.sketches import (
-    approx_distinct,
-    approx_quantiles,
-    heavy_hitters,
-    sampled_counts,
-)
-from tabletrends.operators.text import distinct_lines, tokenize, word_counts
-from tabletrends.operators.upsert import merge_into, read_keyed_table, write_keyed_table
-
-__all__ = [
-    "count_by",
-    "first_keys",
-    "global_rank",
-    "having_above",
-    "preview",
-    "row_count",
-    "sort_by_count",
-    "bad_records",
-    "drop_null_keys",
-    "filter_equals",
-    "flag_above",
-    "good_records",
-    "parse_records",
-    "register_is_adult",
-    "register_scalar",
-    "shift",
-    "with_udf",
-    "assemble",
-    "coefficients",
-    "features_as_array",
-    "fit_by_key",
-    "fit_pooled",
-    "forecast",
-    "pooled_line",
-    "training_rmse",
-    "matching_columns",
-    "prefix_columns",
-    "project",
-    "select_matching",
-    "unpivot_columns",
-    "unpivot_years",
-    "cast_columns",
-    "change",
-    "dedupe_series",
-    "fill_numeric",
-    "percent_change",
-    "series_cells",
-    "with_previous",
-    "year_over_year",
-    "compare_tables",
-    "difference",
-    "symmetric_difference",
-    "union_all",
-    "approx_distinct",
-    "approx_quantiles",
-    "heavy_hitters",
-    "sampled_counts",
-    "distinct_lines",
-    "tokenize",
-    "word_counts",
-    "merge_into",
-    "read_keyed_table",
-    "write_keyed_table",
-]
