@@ -20,7 +20,9 @@ Texts that share a page template, but are not near-duplicates, can crowd one key
 There a pair is looked up only if it also shares a rare shingle.  Rank the members
 of every set from rare to common in one order: two sets that are alike enough then
 meet in the first few members of the smaller one and some more of the larger one,
-so no link is lost, and the template's own shingles come last.
+so no link is lost, and the template's own shingles come last.  How many more
+depends on both sizes, so sets meet by shingle and size band: texts of one length
+that strayed too far from a large group of copies then seldom meet its members.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ PARITY_BITS = 1024
 CROWD = 16
 #: Shingles are ranked by the number of texts in their hash bucket, a table of fixed size.
 RANK_BITS = 18
+#: Leading bits of a set's size that name its size band.
+BAND_BITS = 3
 
 _seeds = np.random.default_rng(11).integers(1, 1 << 63, (2, CHUNKS * VALUES), dtype=np.uint64)
 _shifts = np.arange(VALUES, dtype=np.uint64) * np.uint64(BITS)
@@ -133,14 +137,23 @@ def promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def size_band(n: int) -> int:
+    """The smallest size in the band of ``n``: all but its leading bits are zero."""
+    rest = max(n.bit_length() - BAND_BITS, 0)
+    return n >> rest << rest
+
+
 def rare_shingles(text: Column, size: int, percent: int, texts_in_bucket: np.ndarray) -> Column:
     """The rarest members of a set: ``few`` to find it by, ``more`` to find smaller sets with.
 
     Of two sets that share ``percent`` of their union, the smaller one has one of its
-    few among the more of the larger one.  Members that no other text has are left out.
+    few among the more of the larger one.  Each is a mark, a member plus the size band of
+    the smaller set, and the largest set that may be met by it: ``n`` is the set's own
+    size, and the sets must share ``percent / (100 + percent)`` of both sizes from that
+    member on.  Members that no other text has are left out.
     """
 
-    @F.pandas_udf("few array<long>, more array<long>")
+    @F.pandas_udf("n int, few array<struct<mark:long,reach:int>>, more array<struct<mark:long,reach:int>>")
     def rarest(texts: pd.Series) -> pd.DataFrame:
         tokenizer, rows = Tokenizer(SPACES, lower=True), []
         for text in texts:
@@ -148,11 +161,20 @@ def rare_shingles(text: Column, size: int, percent: int, texts_in_bucket: np.nda
             n = len(members)
             counts = texts_in_bucket[members >> np.uint64(64 - RANK_BITS)]
             order = np.argsort(counts, kind="stable")
-            ranked, shared = members[order].view(np.int64), counts[order] > 1
-            few = n + 1 - -(-2 * percent * n // (100 + percent))
-            more = n + 1 - -(-percent * n // 100)
-            rows.append([ranked[:k][shared[:k]] for k in (few, more)])
-        return pd.DataFrame(rows, columns=["few", "more"])
+            reach = (n - np.arange(n)) * (100 + percent) // percent - n
+            shared = counts[order] > 1
+            ranked, reach = members[order].view(np.int64)[shared], reach[shared]
+
+            def marks(band: int, partner: int) -> list[dict]:
+                """What meets the sets of at least ``partner`` members."""
+                met = reach >= partner
+                return [{"mark": m, "reach": r} for m, r in zip((ranked[met] + band).tolist(), reach[met].tolist())]
+
+            least, bands = -(-percent * n // 100), [size_band(n)]
+            while bands[-1] > least:
+                bands.append(size_band(bands[-1] - 1))
+            rows.append((n, marks(bands[0], n), [m for b in bands for m in marks(b, max(b, least))]))
+        return pd.DataFrame(rows, columns=["n", "few", "more"])
 
     return rarest(text.cast("binary"))
 
@@ -183,9 +205,13 @@ def crowded_pairs(crowd: DataFrame, texts: DataFrame, size: int, percent: int) -
     rare = wanted.select(F.col("id").alias("first"), rare_shingles(F.col("text"), size, percent, counts).alias("r"))
     rare = stored(rare.join(crowd, "first").select("first", "component", "r.*"), "rare-shingles")
     few, more = (
-        rare.select(F.explode(name).alias("mark"), "first", "component").distinct() for name in ("few", "more")
+        rare.select("first", "component", "n", F.inline(name))
+        .select("mark", F.struct("first", "n", "reach").alias("text"), "component")
+        .distinct()
+        for name in ("few", "more")
     )
-    return across(few, more)
+    near = across(few, more).where("a.n <= b.reach and b.n <= a.reach")
+    return near.select(F.col("a.first").alias("a"), F.col("b.first").alias("b"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

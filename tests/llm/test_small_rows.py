@@ -5,6 +5,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -134,6 +135,21 @@ def test_rare_shingles_miss_no_link(spark):
     assert len(found) < 60 * 59 / 4
 
 
+def test_texts_that_strayed_from_a_group_of_copies_seldom_meet_it(spark):
+    """Texts just too different from many near copies are not compared with each one of them."""
+    original, texts, rng = long_text(7, 150), [], random.Random(3)
+    for k in range(400):  # made-up edits: 4 words in a copy, 12 in a text that strayed
+        words = list(original)
+        for at in rng.sample(range(150), 4 if k < 300 else 12):
+            words[at] = f"edit{k}x{at}"
+        texts.append(" ".join(words))
+    rows = [(k, 0 if k < 300 else k, text) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "id long, component long, text string")
+    crowd = docs.select(F.col("id").alias("first"), "component")
+    pairs = near_duplicates_module.crowded_pairs(crowd, docs.select("id", "text"), 2, 80).distinct().count()
+    assert pairs < len(texts)
+
+
 def test_benchmark_passages(spark, docs, nothing):
     second = long_text(2)
     items = spark.createDataFrame(
