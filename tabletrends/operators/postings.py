@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from tabletrends.functions.text import split_tokens
 
 BUCKETS = 64
-#: Files per folder, so that a word found everywhere is written by several tasks.
-_SHARES = 8
 _OCCURRENCES = "word string, line_id long, file_name string, line_no long, place int, bucket int"
 
 
@@ -33,8 +31,8 @@ def add_lines(lines: DataFrame, path: str) -> None:
     """Add ``line_id, file_name, line_no, value`` rows to the index at ``path``, which may be new."""
     words = lines.select("line_id", "file_name", "line_no", F.posexplode(words_of("value")).alias("place", "word"))
     words = words.withColumn("bucket", _bucket("word"))
-    share = F.pmod(F.xxhash64("line_id"), F.lit(_SHARES))
-    ordered = words.repartition("bucket", share).sortWithinPartitions("bucket", "word", "line_id")
+    # Rebalanced folders are split by size, so no task sorts more because lines or a word's places grow.
+    ordered = words.hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket", "word", "line_id")
     ordered.write.mode("append").partitionBy("bucket").parquet(path)
 
 

@@ -42,3 +42,16 @@ def test_jobs_match_duckdb(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_matches(jobs.word_collocations(spark, folder), folder, jobs.WORD_COLLOCATIONS_SQL)
         assert_matches(jobs.corpus_phrase_search(spark, folder), folder, jobs.CORPUS_PHRASE_SEARCH_SQL)
+
+
+def test_a_frequent_word_is_written_by_as_many_tasks_as_its_size_asks_for(spark, tmp_path):
+    lines = spark.range(0, 60_000, 1, 24).selectExpr("id line_id", "'f' file_name", "id line_no", "'the the' value")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        add_lines(lines, str(tmp_path / "index"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(list(tmp_path.glob("index/bucket=*/*.parquet"))) > 8
+    assert find_phrases(spark, str(tmp_path / "index"), ["the the"]).count() == 60_000
