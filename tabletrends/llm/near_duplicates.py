@@ -27,6 +27,7 @@ that strayed too far from a large group of copies then seldom meet its members.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -179,17 +180,23 @@ def rare_shingles(text: Column, size: int, percent: int, texts_in_bucket: np.nda
     return rarest(text.cast("binary"))
 
 
-def across(x: DataFrame, y: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids that share a mark but no component.
+def across(x: DataFrame, y: DataFrame, kind: Sequence[str] = (), fits: str = "true") -> DataFrame:
+    """Pairs (a, b) of ids (``first``) that share a mark but no component.
 
     Components meet first and their members after that, so the texts of one large
-    component are never paired with each other.
+    component are never paired with each other.  Members of a component that differ in
+    the columns ``kind`` meet others separately, and only where ``fits`` holds for the
+    kinds ``ours`` and ``theirs``: what does not fit is never paired text by text.
     """
-    ours = x.select("mark", F.col("component").alias("ours")).distinct()
-    theirs = y.select("mark", F.col("component").alias("theirs")).distinct()
-    met = ours.join(theirs, "mark").where("ours <> theirs")
-    pairs = met.join(x.toDF("mark", "one", "ours"), ["mark", "ours"]).join(
-        y.toDF("mark", "other", "theirs"), ["mark", "theirs"]
+    group = F.struct("component", *kind)
+    x, y = x.select("mark", group.alias("ours"), "first"), y.select("mark", group.alias("theirs"), "first")
+    met = (
+        x.select("mark", "ours").distinct()
+        .join(y.select("mark", "theirs").distinct(), "mark")
+        .where("ours.component <> theirs.component").where(fits)
+    )
+    pairs = met.join(x.withColumnRenamed("first", "one"), ["mark", "ours"]).join(
+        y.withColumnRenamed("first", "other"), ["mark", "theirs"]
     )
     return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
 
@@ -205,13 +212,9 @@ def crowded_pairs(crowd: DataFrame, texts: DataFrame, size: int, percent: int) -
     rare = wanted.select(F.col("id").alias("first"), rare_shingles(F.col("text"), size, percent, counts).alias("r"))
     rare = stored(rare.join(crowd, "first").select("first", "component", "r.*"), "rare-shingles")
     few, more = (
-        rare.select("first", "component", "n", F.inline(name))
-        .select("mark", F.struct("first", "n", "reach").alias("text"), "component")
-        .distinct()
-        for name in ("few", "more")
+        rare.select("first", "component", "n", F.inline(name)).distinct() for name in ("few", "more")
     )
-    near = across(few, more).where("a.n <= b.reach and b.n <= a.reach")
-    return near.select(F.col("a.first").alias("a"), F.col("b.first").alias("b"))
+    return across(few, more, ["n", "reach"], "ours.n <= theirs.reach and theirs.n <= ours.reach")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

@@ -150,6 +150,40 @@ def test_texts_that_strayed_from_a_group_of_copies_seldom_meet_it(spark):
     assert pairs < len(texts)
 
 
+def joined_rows(df) -> list[int]:
+    """The number of rows that each join made when ``df`` was collected last."""
+    rows, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+        if "Join" in node.nodeName():
+            rows.append(node.metrics().apply("numOutputRows").value())
+    return rows
+
+
+def test_members_of_a_group_meet_only_texts_that_fit(spark):
+    """Sizes are compared before a group of copies is joined, not once for each of its members."""
+    original, texts, rng = long_text(8, 150), [], random.Random(4)
+    for k in range(400):  # made-up edits: 4 words in a copy, 12 in a text that strayed
+        words = list(original)
+        for at in rng.sample(range(150), 4 if k < 300 else 12):
+            words[at] = f"edit{k}x{at}"
+        texts.append(" ".join(words))
+    rows = [(k, 0 if k < 300 else k, text) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "id long, component long, text string")
+    crowd = docs.select(F.col("id").alias("first"), "component")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = near_duplicates_module.crowded_pairs(crowd, docs.select("id", "text"), 2, 80)
+        pairs.collect()
+        made = joined_rows(pairs)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(made) == 3
+    assert max(made) < len(texts)
+
+
 def test_benchmark_passages(spark, docs, nothing):
     second = long_text(2)
     items = spark.createDataFrame(
