@@ -27,7 +27,7 @@ that strayed too far from a large group of copies then seldom meet its members.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
 
@@ -144,6 +144,21 @@ def size_band(n: int) -> int:
     return n >> rest << rest
 
 
+def texts_by_bucket(texts: DataFrame, size: int) -> DataFrame:
+    """(bucket, count) of the shingles of all ``texts``, added up within each task first."""
+
+    def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer, counts = Tokenizer(SPACES, lower=True), np.zeros(1 << RANK_BITS, np.int64)
+        for part in parts:
+            for text in part["text"]:
+                np.add.at(counts, shingles(text, size, tokenizer) >> np.uint64(64 - RANK_BITS), 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"bucket": used, "count": counts[used]})
+
+    found = texts.select(F.col("text").cast("binary")).mapInPandas(counted, "bucket long, count long")
+    return found.groupBy("bucket").agg(F.sum("count").alias("count"))
+
+
 def rare_shingles(text: Column, size: int, percent: int, texts_in_bucket: np.ndarray) -> Column:
     """The rarest members of a set: ``few`` to find it by, ``more`` to find smaller sets with.
 
@@ -205,8 +220,7 @@ def crowded_pairs(crowd: DataFrame, texts: DataFrame, size: int, percent: int) -
     """Pairs (a, b) among the (first, component) of ``crowd`` that share a rare shingle."""
     crowd = stored(crowd, "crowd")
     wanted = with_ids(texts, crowd.select(F.col("first").alias("id")), "id")
-    members = wanted.select(F.explode(shingle_set(F.col("text"), size)).alias("member"))
-    found = members.groupBy(F.shiftrightunsigned("member", 64 - RANK_BITS).alias("bucket")).count().toPandas()
+    found = texts_by_bucket(wanted.select("text"), size).toPandas()
     counts = np.zeros(1 << RANK_BITS, np.int64)
     counts[found["bucket"].to_numpy(np.int64)] = found["count"].to_numpy(np.int64)
     rare = wanted.select(F.col("id").alias("first"), rare_shingles(F.col("text"), size, percent, counts).alias("r"))

@@ -184,6 +184,22 @@ def test_members_of_a_group_meet_only_texts_that_fit(spark):
     assert max(made) < len(texts)
 
 
+def test_shingles_are_added_up_before_they_leave_a_task(spark):
+    """Copies of one text give one row for each of its buckets, not one for each copy."""
+    text = " ".join(long_text(9, 50))
+    texts = spark.createDataFrame([(text,)] * 40 + [(None,)], "text string").coalesce(1)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = near_duplicates_module.texts_by_bucket(texts, 2)
+        counts = [r["count"] for r in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(counts) == 40 * 49
+    assert all(n % 40 == 0 for n in counts)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_benchmark_passages(spark, docs, nothing):
     second = long_text(2)
     items = spark.createDataFrame(
